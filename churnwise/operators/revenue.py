@@ -125,6 +125,12 @@ WITH {CURRENT_ROWS_SQL}
 SELECT event_id, customer_id, event_month, event_type, mrr, recorded_at FROM current
 """
 
+MRR_TREND_CURRENT_SQL = f"""
+WITH {CURRENT_ROWS_SQL}
+SELECT event_month, CAST(sum(mrr) AS DECIMAL(28,2)) AS total_mrr
+FROM current GROUP BY event_month ORDER BY event_month NULLS FIRST
+"""
+
 CUSTOMER_REVENUE_SUMMARY_SQL = f"""
 WITH {CURRENT_ROWS_SQL},
 r AS (

@@ -40,3 +40,13 @@ def revenue_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "support_tickets")
+
+
+def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table export: Parquet when the path ends in ``.parquet``,
+    otherwise a CSV export read by header name with the declared schema."""
+    if path.rstrip("/").endswith(".parquet"):
+        return conform(spark.read.parquet(path), schemas.TABLES[name])
+    from churnwise.sources.csv_io import read_csv
+
+    return read_csv(spark, path, schemas.TABLES[name])
