@@ -8,6 +8,7 @@ same tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ def load_catalog(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     results = []
     for name, path in exports.items():
-        checked = read_csv_checked(spark, path, schemas.TABLES[name])
+        # Parse the export once; the table, the rejects and both counts reuse it.
+        checked = read_csv_checked(spark, path, schemas.TABLES[name]).persist(StorageLevel.MEMORY_AND_DISK)
         good = checked.where(F.size("_rejected") == 0).drop("_rejected")
         save_table(good, f"{namespace}.{name}", location and f"{location.rstrip('/')}/{name}")
         bad = checked.where(F.size("_rejected") > 0)
@@ -43,6 +45,7 @@ def load_catalog(
             bad.write.mode("overwrite").parquet(f"{rejects_dir.rstrip('/')}/{name}")
         stored = spark.table(f"{namespace}.{name}").count()
         results.append((name, stored, bad.count()))
+        checked.unpersist()
     return spark.createDataFrame(results, "table_name string, row_count bigint, rejected_count bigint")
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -29,25 +30,76 @@ from churnwise.streaming.sinks import latest_before, run_to_end, write_version
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DELTA_SCHEMA = "event_month string, d_rows long, d_amount_rows long, d_cents long"
-STATE_SCHEMA = "recorded_us long, event_month string, has_amount boolean, cents long"
+STATE_SCHEMA = (
+    "ids array<long>, recorded array<long>, months array<string>, has array<boolean>, cents array<long>"
+)
+
+
+def _newest_per_event(pdf: pd.DataFrame):
+    """Arrays of the newest recording of each event in ``pdf``, sorted by id."""
+    ids = pdf["event_id"].to_numpy(dtype=np.int64)
+    rec = pdf["recorded_us"].to_numpy(dtype=np.int64)
+    order = np.lexsort((rec, ids))
+    ids, rec = ids[order], rec[order]
+    last = np.r_[ids[1:] != ids[:-1], True]
+    months = pdf["event_month"].to_numpy(dtype=object)[order][last]
+    cents_col = pdf["cents"].iloc[order][last]
+    has = cents_col.notna().to_numpy()
+    cents = cents_col.fillna(0).to_numpy(dtype=np.int64)
+    return ids[last], rec[last], months, has, cents
 
 
 def _apply_recordings(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["recorded_us"].idxmax()]
-    new_us = int(newest["recorded_us"])
-    out = []
+    """Merge a batch into one bucket of events; yield signed per-month deltas.
+
+    A recording replaces the stored one only when it is strictly newer;
+    re-deliveries and older recordings change nothing.
+    """
+    pdf = pd.concat(list(batches), ignore_index=True)
+    ids, rec, months, has, cents = _newest_per_event(pdf)
     if state.exists:
-        old_us, old_month, old_has, old_cents = state.get
-        if old_us >= new_us:
-            return
-        out.append((old_month, -1, -1 if old_has else 0, -int(old_cents)))
-    has = not pd.isna(newest["cents"])
-    cents = int(newest["cents"]) if has else 0
-    month = None if pd.isna(newest["event_month"]) else str(newest["event_month"])
-    out.append((month, 1, 1 if has else 0, cents))
-    state.update((new_us, month, has, cents))
-    yield pd.DataFrame(out, columns=["event_month", "d_rows", "d_amount_rows", "d_cents"])
+        s_ids, s_rec, s_months, s_has, s_cents = (np.asarray(x) for x in state.get)
+        s_ids, s_rec = s_ids.astype(np.int64), s_rec.astype(np.int64)
+        s_months, s_has, s_cents = s_months.astype(object), s_has.astype(bool), s_cents.astype(np.int64)
+    else:
+        s_ids = s_rec = s_cents = np.empty(0, dtype=np.int64)
+        s_months = np.empty(0, dtype=object)
+        s_has = np.empty(0, dtype=bool)
+    pos = np.searchsorted(s_ids, ids)
+    clipped = np.minimum(pos, max(len(s_ids) - 1, 0))
+    found = (pos < len(s_ids)) & (s_ids[clipped] == ids) if len(s_ids) else np.zeros(len(ids), bool)
+    newer = ~found | (rec > np.where(found, s_rec[clipped] if len(s_ids) else 0, 0))
+    replaced = found & newer
+    old = clipped[replaced]
+    deltas = pd.DataFrame(
+        {
+            "event_month": np.concatenate([s_months[old], months[newer]]),
+            "d_rows": np.concatenate([-np.ones(len(old), np.int64), np.ones(int(newer.sum()), np.int64)]),
+            "d_amount_rows": np.concatenate([-s_has[old].astype(np.int64), has[newer].astype(np.int64)]),
+            "d_cents": np.concatenate([-s_cents[old], cents[newer]]),
+        }
+    )
+    if len(deltas) == 0:
+        return
+    # Overwrite replaced events in place, then add unseen ones and re-sort.
+    s_rec, s_months, s_has, s_cents = s_rec.copy(), s_months.copy(), s_has.copy(), s_cents.copy()
+    s_rec[old], s_months[old], s_has[old], s_cents[old] = (
+        rec[replaced], months[replaced], has[replaced], cents[replaced],
+    )
+    fresh = ~found
+    all_ids = np.concatenate([s_ids, ids[fresh]])
+    order = np.argsort(all_ids, kind="stable")
+    state.update(
+        (
+            all_ids[order].tolist(),
+            np.concatenate([s_rec, rec[fresh]])[order].tolist(),
+            [None if pd.isna(m) else str(m) for m in np.concatenate([s_months, months[fresh]])[order]],
+            np.concatenate([s_has, has[fresh]])[order].tolist(),
+            np.concatenate([s_cents, cents[fresh]])[order].tolist(),
+        )
+    )
+    deltas["event_month"] = [None if pd.isna(m) else str(m) for m in deltas["event_month"]]
+    yield deltas.groupby("event_month", dropna=False, as_index=False).sum()
 
 
 def _fold(totals_dir: str):
@@ -87,20 +139,31 @@ def run_mrr_trend_stream(
     result_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
+    state_buckets: int | None = None,
 ) -> None:
-    """Process every file now in ``source_dir`` and stop (available-now)."""
+    """Process every file now in ``source_dir`` and stop (available-now).
+
+    Event state is grouped into ``state_buckets`` hash buckets of event_id so
+    that Python handles one bucket, not one event, per call; a bucket's events
+    are merged with vectorised array operations.  More buckets mean smaller
+    state rewrites per batch, fewer mean fewer calls; the default is four per
+    shuffle partition, so it grows with the cluster.
+    """
+    if state_buckets is None:
+        state_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     events = (
         spark.readStream.schema(schemas.REVENUE_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
         .select(
+            F.pmod(F.xxhash64("event_id"), F.lit(state_buckets)).alias("bucket"),
             "event_id",
             "event_month",
             F.unix_micros("recorded_at").alias("recorded_us"),
             (F.col("mrr") * 100).cast("long").alias("cents"),
         )
     )
-    deltas = events.groupBy("event_id").applyInPandasWithState(
+    deltas = events.groupBy("bucket").applyInPandasWithState(
         _apply_recordings, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     query = (
