@@ -45,11 +45,13 @@ class CurrentEventTable:
     def _commits(self) -> DataFrame | None:
         return _read_or_none(self.spark, self._path("commits"))
 
-    def _base_version(self):
+    def _base(self):
+        """(version, included batch ids) of the latest compacted base, or None."""
         bases = _read_or_none(self.spark, self._path("compactions"))
         if bases is None:
             return None
-        return bases.agg(F.max("upto")).collect()[0][0]
+        version = bases.agg(F.max("version")).collect()[0][0]
+        return version, bases.where(F.col("version") == version).select("batch_id").distinct()
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of revenue events (idempotent per ``batch_id``)."""
@@ -62,15 +64,15 @@ class CurrentEventTable:
     def current(self) -> DataFrame:
         """One row per event_id: its latest recording across all merges."""
         parts = []
-        upto = self._base_version()
-        if upto is not None:
-            parts.append(self.spark.read.parquet(self._path("base", f"upto={int(upto)}")))
+        base = self._base()
+        if base is not None:
+            parts.append(self.spark.read.parquet(self._path("base", f"version={int(base[0])}")))
         commits = self._commits()
         deltas = _read_or_none(self.spark, self._path("deltas"))
         if commits is not None and deltas is not None:
             committed = commits.select("batch_id").distinct()
-            if upto is not None:
-                committed = committed.where(F.col("batch_id") > upto)
+            if base is not None:
+                committed = committed.join(base[1], "batch_id", "left_anti")
             parts.append(deltas.join(committed, "batch_id", "left_semi").drop("batch_id"))
         if not parts:
             return self.spark.createDataFrame([], schemas.REVENUE_EVENTS)
@@ -80,12 +82,15 @@ class CurrentEventTable:
         return current_rows(conform(rows, schemas.REVENUE_EVENTS)).select(*EVENT_COLUMNS)
 
     def compact(self) -> None:
-        """Write the current rows as a new base covering every committed batch."""
+        """Write the current rows as a new base that includes every batch
+        committed so far; later deltas are read on top of it."""
         commits = self._commits()
         if commits is None:
             return
-        upto = commits.agg(F.max("batch_id")).collect()[0][0]
-        self.current().write.mode("overwrite").parquet(self._path("base", f"upto={int(upto)}"))
-        self.spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").parquet(
-            self._path("compactions")
-        )
+        included = commits.select("batch_id").distinct().collect()
+        base = self._base()
+        version = 1 if base is None else int(base[0]) + 1
+        self.current().write.mode("overwrite").parquet(self._path("base", f"version={version}"))
+        self.spark.createDataFrame(
+            [(version, int(r["batch_id"])) for r in included], "version long, batch_id long"
+        ).write.mode("append").parquet(self._path("compactions"))
