@@ -218,12 +218,18 @@ def mrr_trend(revenue_events: DataFrame) -> DataFrame:
 def current_rows(revenue_events: DataFrame) -> DataFrame:
     """One row per event_id: its latest recording.
 
-    Rows sharing event_id and recorded_at are identical copies, so taking
-    the row with the greatest recorded_at is well defined.  This is a single
-    hash aggregation keyed by event_id; event ids are never hot.
+    Rows sharing event_id and recorded_at are identical copies, so the first
+    row in descending recording order is well defined.  This is one shuffle
+    by event_id (event ids are never hot) and a sort within it; columns a
+    caller does not use are pruned from the scan, and Spark applies the
+    ``rank = 1`` limit per partition before the shuffle.
     """
-    latest = F.max_by(F.struct(*EVENT_COLUMNS), F.col("recorded_at")).alias("row")
-    return revenue_events.groupBy("event_id").agg(latest).select("row.*")
+    newest_first = Window.partitionBy("event_id").orderBy(F.desc("recorded_at"))
+    return (
+        revenue_events.withColumn("_recording_rank", F.row_number().over(newest_first))
+        .where(F.col("_recording_rank") == 1)
+        .drop("_recording_rank")
+    )
 
 
 def _valid_current(revenue_events: DataFrame) -> DataFrame:
@@ -240,14 +246,15 @@ def mrr_growth(revenue_events: DataFrame) -> DataFrame:
     """Month-over-month growth of current MRR over valid months.
 
     The previous value is that of the calendar month just before (NULL if that
-    month has no row); the self-join runs on the per-month aggregate only.
+    month has no row).  ``lag`` runs over the per-month aggregate only, a few
+    dozen rows, and is kept only when it is the adjacent calendar month.
     """
     totals = _monthly_totals(_valid_current(revenue_events)).withColumn(
         "idx", month_index("event_month")
     )
-    prev = totals.select(
-        (F.col("idx") + 1).alias("idx"), F.col("total_mrr").alias("prev_total_mrr")
-    )
+    in_order = Window.orderBy("idx")
+    adjacent = F.lag("idx").over(in_order) == F.col("idx") - 1
+    prev = F.when(adjacent, F.lag("total_mrr").over(in_order))
     growth = F.when(
         F.col("prev_total_mrr").isNull() | (F.col("prev_total_mrr") == 0), F.lit(None)
     ).otherwise(
@@ -256,7 +263,7 @@ def mrr_growth(revenue_events: DataFrame) -> DataFrame:
         / F.col("prev_total_mrr").cast("double")
     )
     return (
-        totals.join(prev, "idx", "left")
+        totals.withColumn("prev_total_mrr", prev)
         .select("event_month", "total_mrr", "prev_total_mrr", growth.cast("double").alias("growth_pct"))
         .orderBy("event_month")
     )
