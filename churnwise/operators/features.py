@@ -131,3 +131,23 @@ def forest_eligible(features: DataFrame) -> F.Column:
     for c in FOREST_FEATURES:
         cond = cond & F.col(c).isNotNull()
     return F.coalesce(cond, F.lit(False))
+
+
+# Reference SQL (DuckDB dialect) of the derived inputs, used by the tests.
+CHURN_FEATURES_SQL = """
+WITH codes AS (
+  SELECT billing_cycle, CAST(dense_rank() OVER (ORDER BY billing_cycle COLLATE "binary") - 1 AS INTEGER) AS code
+  FROM (SELECT DISTINCT billing_cycle FROM customers WHERE billing_cycle IS NOT NULL))
+SELECT c.customer_id, c.usage_score,
+  CAST(CASE c.plan_name WHEN 'Starter' THEN 1 WHEN 'Professional' THEN 2 WHEN 'Business' THEN 3
+       WHEN 'Enterprise' THEN 4 END AS INTEGER) AS plan_tier,
+  CAST(CASE WHEN c.billing_cycle = 'Annual' THEN 1 ELSE 0 END AS INTEGER) AS is_annual,
+  CAST(CASE c.company_size WHEN '1-10' THEN 5 WHEN '11-50' THEN 25 WHEN '51-200' THEN 100
+       WHEN '201-500' THEN 350 WHEN '500+' THEN 750 END AS INTEGER) AS company_size_n,
+  CAST(c.monthly_price AS DOUBLE) AS monthly_price, c.tenure_months, c.support_tickets,
+  CAST(CASE WHEN c.tenure_months BETWEEN 10 AND 14 THEN 1 ELSE 0 END AS INTEGER) AS near_renewal,
+  CAST(CASE WHEN c.support_tickets > 3 THEN 1 ELSE 0 END AS INTEGER) AS high_support,
+  CAST(CASE WHEN c.acquisition_channel IN ('Paid Ads', 'Social Media') THEN 1 ELSE 0 END AS INTEGER) AS high_churn_channel,
+  k.code AS billing_cycle_encoded, c.is_churned
+FROM customers c LEFT JOIN codes k ON c.billing_cycle = k.billing_cycle
+"""

@@ -165,3 +165,28 @@ def test_predictions(fit: LogisticFit, test: DataFrame) -> DataFrame:
         F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"),
         "probability",
     )
+
+
+def scaler_sql(train_sql: str) -> str:
+    """Reference SQL (DuckDB dialect) of the scaler statistics over the
+    training rows selected by ``train_sql``, used by the tests."""
+    parts = [
+        f"SELECT '{f}' AS feature, {i + 1} AS position, avg(CAST({f} AS DOUBLE)) AS mean, "
+        f"stddev_pop(CAST({f} AS DOUBLE)) AS std FROM t"
+        for i, f in enumerate(LOGISTIC_FEATURES)
+    ]
+    return f"""
+WITH t AS ({train_sql})
+SELECT feature, CAST(position AS INTEGER) AS position, mean, std,
+       CASE WHEN std = 0 THEN 1.0 ELSE std END AS scale
+FROM ({' UNION ALL '.join(parts)})
+"""
+
+
+def class_weights_sql(train_sql: str) -> str:
+    return f"""
+WITH t AS ({train_sql})
+SELECT is_churned, CAST(count(*) AS BIGINT) AS train_rows,
+       sum(count(*)) OVER () / (2.0 * count(*)) AS weight
+FROM t GROUP BY is_churned
+"""

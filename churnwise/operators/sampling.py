@@ -83,3 +83,23 @@ def random_split(df: DataFrame, key: str, test_fraction=0.2, seed: int = 42) ->
     the digest order are 'test'."""
     n = df.count()
     return _assign(_ranked(df, key, F.lit(0), seed), {0: test_size(n, test_fraction)})
+
+
+def split_sql(eligible_sql: str, stratified: bool, test_fraction=0.2, seed: int = 42) -> str:
+    """Reference SQL (DuckDB dialect) of a split over the rows of
+    ``eligible_sql`` (columns customer_id, is_churned), used by the tests."""
+    frac = Fraction(str(test_fraction))
+    stratum = "is_churned" if stratified else "0"
+    return f"""
+WITH e AS ({eligible_sql}),
+n AS (SELECT count(*) AS n, (count(*) * {frac.numerator} + {frac.denominator - 1}) // {frac.denominator} AS t FROM e),
+c AS (SELECT {stratum} AS s, count(*) AS k FROM e GROUP BY 1),
+q0 AS (SELECT c.s, (n.t * c.k) // n.n AS base, (n.t * c.k) % n.n AS rem, n.t FROM c, n),
+q AS (SELECT s, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, s) <= t - sum(base) OVER () THEN 1 ELSE 0 END AS quota
+      FROM q0),
+r AS (SELECT e.customer_id, e.is_churned, {stratum} AS s,
+             row_number() OVER (PARTITION BY {stratum} ORDER BY md5('{seed}:' || CAST(e.customer_id AS VARCHAR)), e.customer_id) AS rk
+      FROM e)
+SELECT r.customer_id, r.is_churned, CASE WHEN r.rk <= q.quota THEN 'test' ELSE 'train' END AS split
+FROM r JOIN q ON r.s = q.s
+"""

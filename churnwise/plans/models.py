@@ -116,6 +116,24 @@ class ChurnModels:
         )
 
 
+# Reference SQL (DuckDB dialect) of the deterministic model inputs.
+_LOGISTIC_ELIGIBLE_SQL = (
+    "SELECT * FROM (" + features.CHURN_FEATURES_SQL + ") f WHERE is_churned IN (0, 1) AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in LOGISTIC_FEATURES)
+)
+_FOREST_ELIGIBLE_SQL = (
+    "SELECT * FROM (" + features.CHURN_FEATURES_SQL + ") f WHERE is_churned IN (0, 1) AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in features.FOREST_FEATURES)
+)
+STRATIFIED_SPLIT_SQL = sampling.split_sql(_LOGISTIC_ELIGIBLE_SQL, stratified=True)
+RANDOM_SPLIT_SQL = sampling.split_sql(_FOREST_ELIGIBLE_SQL, stratified=False)
+_TRAIN_SQL = (
+    "SELECT e.* FROM (" + _LOGISTIC_ELIGIBLE_SQL + ") e JOIN (" + STRATIFIED_SPLIT_SQL
+    + ") s USING (customer_id) WHERE s.split = 'train'"
+)
+SCALER_STATS_SQL = logistic.scaler_sql(_TRAIN_SQL)
+BALANCED_CLASS_WEIGHTS_SQL = logistic.class_weights_sql(_TRAIN_SQL)
+
 _RUNS: dict = {}
 
 

@@ -224,3 +224,21 @@ def test_forest_beats_majority_and_repeats(spark, mid_dir, models):
     again = ChurnModels(tables.customers(spark, mid_dir)).forest_test_predictions.toPandas()
     merged = pred.merge(again, on="customer_id")
     assert (merged["prediction_x"] == merged["prediction_y"]).all()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["churn_features", "stratified_split", "random_split", "scaler_stats", "balanced_class_weights"],
+)
+def test_model_inputs_match_reference_sql(spark, mid_dir, name):
+    from churnwise.plans import models as plans
+    from tests.compare import assert_same_rows
+
+    sql = {
+        "churn_features": features.CHURN_FEATURES_SQL,
+        "stratified_split": plans.STRATIFIED_SPLIT_SQL,
+        "random_split": plans.RANDOM_SPLIT_SQL,
+        "scaler_stats": plans.SCALER_STATS_SQL,
+        "balanced_class_weights": plans.BALANCED_CLASS_WEIGHTS_SQL,
+    }[name]
+    assert_same_rows(getattr(plans, name)(spark, mid_dir), mid_dir, sql)
