@@ -37,9 +37,16 @@ def fit_forest(
     min_instances_per_node: int = 1,
     seed: int = 42,
     partitions: int | None = None,
+    max_memory_mb: int = 1024,
 ) -> ForestFit:
     """Fit the forest; ``max_depth`` and ``min_instances_per_node`` bound tree
-    size on large inputs."""
+    size on large inputs.
+
+    Deep trees are grown with node ids cached next to the rows (checkpointed
+    every 10 levels to the session's checkpoint folder) and a larger
+    per-iteration statistics budget, so fewer passes over the data are needed;
+    the trees are the same.
+    """
     parts = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = (
         train.select(KEY, *features, F.col(label).cast("double").alias("label"))
@@ -59,6 +66,9 @@ def fit_forest(
         bootstrap=True,
         subsamplingRate=1.0,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=max_memory_mb,
     )
     model = forest.fit(assembler.transform(data))
     return ForestFit(PipelineModel(stages=[assembler, model]), list(features))
