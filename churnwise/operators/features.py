@@ -151,3 +151,20 @@ SELECT c.customer_id, c.usage_score,
   k.code AS billing_cycle_encoded, c.is_churned
 FROM customers c LEFT JOIN codes k ON c.billing_cycle = k.billing_cycle
 """
+
+
+def feature_matrix(
+    df: DataFrame, inputs=LOGISTIC_FEATURES, label: str = LABEL, key: str = KEY
+) -> DataFrame:
+    """``key, features, label``: the inputs in model order as one vector and
+    the label as a double.  A NULL input is an error that names the columns
+    holding NULLs, found by one aggregation before anything is assembled."""
+    from pyspark.ml.feature import VectorAssembler
+
+    nulls = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in inputs]).collect()[0]
+    bad = [c for c in inputs if nulls[c]]
+    if bad:
+        raise ValueError(f"NULL model inputs in columns: {', '.join(bad)}")
+    cast = df.select(key, *[F.col(c).cast("double").alias(c) for c in inputs], F.col(label).cast("double").alias("label"))
+    assembled = VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="error").transform(cast)
+    return assembled.select(key, "features", "label")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import churn, cohorts, revenue, support, survival, validation
+from churnwise.operators import churn, cohorts, retention, revenue, support, survival, validation
 from churnwise.sources import tables
 
 
@@ -199,3 +199,13 @@ def support_tickets_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_events_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.revenue_events_validation(_r(spark, data_dir), _c(spark, data_dir))
+
+
+# Revenue retention and revenue per customer.
+
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.net_revenue_retention(_c(spark, data_dir), _r(spark, data_dir))
+
+
+def arpu_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.arpu_by_plan(_c(spark, data_dir), _r(spark, data_dir))

@@ -242,3 +242,13 @@ def test_model_inputs_match_reference_sql(spark, mid_dir, name):
         "balanced_class_weights": plans.BALANCED_CLASS_WEIGHTS_SQL,
     }[name]
     assert_same_rows(getattr(plans, name)(spark, mid_dir), mid_dir, sql)
+
+
+def test_feature_matrix_names_null_inputs(spark, mid_dir):
+    enriched = features.with_features(tables.customers(spark, mid_dir))
+    with pytest.raises(ValueError, match="usage_score"):
+        features.feature_matrix(enriched)
+    eligible = enriched.where(features.logistic_eligible(enriched))
+    fm = features.feature_matrix(eligible)
+    assert fm.columns == ["customer_id", "features", "label"]
+    assert fm.count() == eligible.count()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from churnwise.operators import churn, cohorts, revenue, support, survival, validation
+from churnwise.operators import churn, cohorts, retention, revenue, support, survival, validation
 from churnwise.plans import reports
 from tests.compare import assert_same_rows
 
@@ -52,11 +52,13 @@ CASES = {
         reports.revenue_events_validation,
         validation.REVENUE_EVENTS_VALIDATION_SQL,
     ),
+    "net_revenue_retention": (reports.net_revenue_retention, retention.NET_REVENUE_RETENTION_SQL),
+    "arpu_by_plan": (reports.arpu_by_plan, retention.ARPU_BY_PLAN_SQL),
 }
 
 ORDERED = {"at_risk_customers", "mrr_trend", "cohort_retention", "churn_by_tenure", "top_customers_by_revenue",
            "monthly_kpi_summary", "ticket_backlog_by_month", "cohort_matrix", "mrr_growth",
-           "cohort_retention_rate"}
+           "cohort_retention_rate", "net_revenue_retention"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
