@@ -168,11 +168,15 @@ def sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnwise.sources.catalog import NAMESPACE, save_table, use_namespace
 
     out = run_dir(spark, "sql-report")
+    previous = spark.catalog.currentDatabase()
     use_namespace(spark, NAMESPACE)
-    for name in ("customers", "revenue_events", "support_tickets"):
-        save_table(tables.read_table(spark, data_dir, name), f"{NAMESPACE}.{name}", f"{out}/tables/{name}")
-    c, r, t = (spark.table(f"{NAMESPACE}.{n}") for n in ("customers", "revenue_events", "support_tickets"))
-    return run_report(spark, c, r, t, f"{out}/reports")
+    try:
+        for name in ("customers", "revenue_events", "support_tickets"):
+            save_table(tables.read_table(spark, data_dir, name), name, f"{out}/tables/{name}")
+        c, r, t = (spark.table(n) for n in ("customers", "revenue_events", "support_tickets"))
+        return run_report(spark, c, r, t, f"{out}/reports")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def workbook_sheets(m: ChurnModels, c: DataFrame, r: DataFrame, t: DataFrame) -> list:

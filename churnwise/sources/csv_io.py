@@ -99,7 +99,10 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return raw.select(*parsed, rejected.alias("_rejected"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read an export by header name with declared types, keeping only rows
-    that parse completely."""
+    that parse completely.  Without a schema, column types are inferred from
+    the data (one extra pass; meant for exploring an unknown export)."""
+    if schema is None:
+        return spark.read.options(**{**READ_OPTIONS, "inferSchema": "true"}).csv(path)
     return read_csv_checked(spark, path, schema).where(F.size("_rejected") == 0).drop("_rejected")

@@ -101,3 +101,12 @@ def test_current_event_table_any_batch_order_and_replay(spark, data_root, scratc
     table.merge_batch(batches[2], 2)
     table.merge_batch(batches[1], 1)
     _same_rows(expected, table.current())
+
+
+def test_csv_without_schema_infers_types(spark, small_dir, scratch):
+    src = tables.customers(spark, small_dir)
+    path = _fresh(scratch, "infer")
+    csv_io.write_csv(src, path)
+    back = csv_io.read_csv(spark, path)
+    assert back.columns == src.columns
+    assert dict(back.dtypes)["tenure_months"] == "int" and back.count() == src.count()
