@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from churnwise.operators import churn, cohorts, evaluation, revenue, scoring, support, validation
 from churnwise.plans.models import ChurnModels, models_for
 from churnwise.session import run_dir
+from churnwise import schemas
 from churnwise.sources import csv_io, month_store, tables
+from churnwise.sources.catalog import NAMESPACE, save_table, use_namespace
 from churnwise.sources.tables import read_export
 
 
@@ -83,7 +85,7 @@ def customers_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = tables.customers(spark, data_dir)
     csv_io.write_csv(customers, path)
     csv_io.write_csv(customers, path)
-    return csv_io.read_csv(spark, path, tables.schemas.CUSTOMERS)
+    return csv_io.read_csv(spark, path, schemas.CUSTOMERS)
 
 
 def revenue_events_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +167,6 @@ def run_report(spark: SparkSession, c: DataFrame, r: DataFrame, t: DataFrame, ou
 def sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tables into the ``saas_analytics`` namespace, select it, and
     run the analysis script over the catalog tables."""
-    from churnwise.sources.catalog import NAMESPACE, save_table, use_namespace
-
     out = run_dir(spark, "sql-report")
     previous = spark.catalog.currentDatabase()
     use_namespace(spark, NAMESPACE)
