@@ -94,3 +94,16 @@ def test_scoring_stream_uses_saved_model(spark, small_dir, scratch):
     _same(expected, scoring.scored_result(spark, output))
     quarantined = scoring.quarantine_result(spark, output).count()
     assert quarantined + expected.count() == customers.count()
+
+
+def test_event_upsert_stream_survives_restart(spark, small_dir, scratch):
+    from churnwise.streaming.event_upsert import run_event_upsert_stream
+
+    events = tables.revenue_events(spark, small_dir)
+    base, landing, _, ck = _dirs(scratch, "upsert")
+    table = None
+    for land in _land(events, "recorded_at", landing, 4):
+        land()
+        table = run_event_upsert_stream(spark, landing, f"{base}/table", ck)
+    table.compact()
+    _same(revenue.current_rows(events), table.current())
