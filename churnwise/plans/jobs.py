@@ -37,10 +37,11 @@ def run_logistic_job(customers: DataFrame, out_dir: str) -> ChurnModels:
     as CSV exports with headers (predictions riskiest first), and ``model/``:
     the scaling and the model saved together as one pipeline.
     """
-    return _logistic_outputs(ChurnModels(customers), out_dir)
+    return write_logistic_outputs(ChurnModels(customers), out_dir)
 
 
-def _logistic_outputs(m: ChurnModels, out_dir: str) -> ChurnModels:
+def write_logistic_outputs(m: ChurnModels, out_dir: str) -> ChurnModels:
+    """Write the logistic job's outputs from an already prepared model run."""
     out = out_dir.rstrip("/")
     m.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     csv_io.write_csv(evaluation.model_performance(m.test_predictions), f"{out}/model_performance", single_file=True)
@@ -51,7 +52,7 @@ def _logistic_outputs(m: ChurnModels, out_dir: str) -> ChurnModels:
 
 
 def logistic_churn_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _logistic_outputs(models_for(spark, data_dir), run_dir(spark, "logistic-churn"))
+    m = write_logistic_outputs(models_for(spark, data_dir), run_dir(spark, "logistic-churn"))
     return m.predictions
 
 
