@@ -14,10 +14,9 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    base = shared_dir(spark)
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; pass an explicit output folder")
+    """A fresh folder for one run of a job: under the shared checkpoint
+    folder, or under the session's warehouse folder when none is set."""
+    base = shared_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/churnwise/{name}-{uuid.uuid4().hex}"
 
 
