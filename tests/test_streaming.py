@@ -3,13 +3,16 @@
 import os
 import uuid
 
+from pyspark.ml import PipelineModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from churnwise.operators import cohorts, revenue, support
+from churnwise.operators import cohorts, features, logistic, revenue, support
+from churnwise.operators import scoring as score_ops
 from churnwise.plans.jobs import run_logistic_job
-from churnwise.plans.models import ChurnModels
 from churnwise.sources import tables
 from churnwise.streaming import cohort_counts, revenue_trend, scoring, ticket_counts
+from churnwise.streaming.event_upsert import run_event_upsert_stream
 
 
 def _dirs(scratch, name):
@@ -20,7 +23,8 @@ def _dirs(scratch, name):
 def _land(df, order_col, landing, parts):
     """Write ``df`` in ``parts`` files ordered by ``order_col``; returns writers
     for the first and second half, so a stream can stop between them."""
-    ranked = df.withColumn("_p", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order_col)))
+    # The ranking window runs over small test tables only.
+    ranked = df.withColumn("_p", F.ntile(parts).over(Window.orderBy(order_col)))
     slices = [ranked.where(F.col("_p") == i).drop("_p") for i in range(1, parts + 1)]
 
     def write(group):
@@ -84,21 +88,17 @@ def test_scoring_stream_uses_saved_model(spark, small_dir, scratch):
     for land in _land(customers, "customer_id", landing, 4):
         land()
         scoring.run_scoring_stream(spark, landing, f"{base}/job/model", output, ck)
-    batch = ChurnModels(customers)
-    batch.__dict__["logistic"] = None  # scoring must not need a refit
-    from pyspark.ml import PipelineModel
-    from churnwise.operators import logistic as lg, scoring as sc
-
+    # Expected: the saved pipeline applied to the eligible customers in one batch.
     model = PipelineModel.load(f"{base}/job/model")
-    expected = sc.churn_predictions(sc.score_columns(lg.churn_probability(model, batch.eligible)))
+    enriched = features.with_features(customers)
+    eligible = enriched.where(features.logistic_eligible(enriched))
+    expected = score_ops.churn_predictions(score_ops.score_columns(logistic.churn_probability(model, eligible)))
     _same(expected, scoring.scored_result(spark, output))
     quarantined = scoring.quarantine_result(spark, output).count()
     assert quarantined + expected.count() == customers.count()
 
 
 def test_event_upsert_stream_survives_restart(spark, small_dir, scratch):
-    from churnwise.streaming.event_upsert import run_event_upsert_stream
-
     events = tables.revenue_events(spark, small_dir)
     base, landing, _, ck = _dirs(scratch, "upsert")
     table = None
