@@ -1,5 +1,7 @@
 """Each report equals its DuckDB reference SQL on the mid-size tables."""
 
+import os
+
 import pytest
 
 from churnwise.operators import churn, cohorts, retention, revenue, support, survival, validation
@@ -69,8 +71,6 @@ def test_report_matches_reference_sql(spark, mid_dir, name):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_on_odd_rows(spark, data_root, name):
-    import os
-
     odd = os.path.join(data_root, "odd")
     build, sql = CASES[name]
     assert_same_rows(build(spark, odd), odd, sql, ordered=name in ORDERED)
