@@ -82,14 +82,25 @@ def cohort_activity(customers: DataFrame, revenue_events: DataFrame) -> DataFram
 
 
 def _active_pairs(customers: DataFrame, revenue_events: DataFrame) -> DataFrame:
-    """Distinct (customer, revenue month) pairs of known customers."""
-    pairs = revenue_events.select(
-        "customer_id", month_index("event_month").alias("event_idx")
-    ).distinct()
-    return pairs.join(_cohorts(customers), "customer_id", "inner").select(
-        "customer_id",
-        "cohort_month",
-        (F.col("event_idx") - F.col("signup_idx")).cast("int").alias("month_number"),
+    """Distinct (customer, revenue month) pairs of known customers.
+
+    Each customer's distinct months are collected by one aggregation keyed by
+    customer_id (map-side combined, at most a few dozen months per customer,
+    however many events), so its output is already partitioned for the join
+    and only the customer table is shuffled to meet it.  Months are wrapped
+    in a struct so that an invalid (NULL) month is kept as a value.
+    """
+    months = revenue_events.groupBy("customer_id").agg(
+        F.collect_set(F.struct(month_index("event_month").alias("event_idx"))).alias("months")
+    )
+    return (
+        months.join(_cohorts(customers), "customer_id", "inner")
+        .select("customer_id", "cohort_month", "signup_idx", F.explode("months").alias("m"))
+        .select(
+            "customer_id",
+            "cohort_month",
+            (F.col("m.event_idx") - F.col("signup_idx")).cast("int").alias("month_number"),
+        )
     )
 
 
