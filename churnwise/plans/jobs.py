@@ -212,7 +212,15 @@ def main(argv=None) -> None:
     parser.add_argument("--data", help="folder with the three Parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"churnwise-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"churnwise-{args.job}")
+        # Runtime re-planning: coalesce small shuffles, split skewed join
+        # partitions, and switch to broadcast joins by measured size.
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .getOrCreate()
+    )
     if args.job in ("logistic", "forest"):
         customers = read_export(spark, args.customers or f"{args.data}/customers.parquet", "customers")
         if args.job == "logistic":
