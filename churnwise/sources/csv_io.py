@@ -9,6 +9,12 @@ offset, and multi-line values are allowed.
 Reading matches columns by header name, not position: every field is read as
 text and cast to its declared type; a non-empty field that does not parse
 marks its row as rejected instead of silently becoming NULL.
+
+Multi-line parsing (on by default, since ticket bodies may hold line breaks)
+reads each file as one split, so large exports should be written as many
+part files -- which is what ``write_csv`` does unless asked for one file.
+Exports known to hold no line breaks can be read with ``multi_line=False``,
+which splits files by size.
 """
 
 from __future__ import annotations
@@ -77,15 +83,17 @@ def _parse(c: F.Column, dtype: T.DataType) -> F.Column:
     return c.try_cast(dtype)
 
 
-def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_raw(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Every column of the export as text, named by the header."""
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
-def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_checked(
+    spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
+) -> DataFrame:
     """Read an export by header name into ``schema`` plus ``_rejected``: the
     names of the declared columns whose non-empty text did not parse."""
-    raw = read_csv_raw(spark, path)
+    raw = read_csv_raw(spark, path, multi_line)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"export at {path} lacks columns {missing}")
@@ -99,10 +107,13 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return raw.select(*parsed, rejected.alias("_rejected"))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read an export by header name with declared types, keeping only rows
     that parse completely.  Without a schema, column types are inferred from
     the data (one extra pass; meant for exploring an unknown export)."""
     if schema is None:
-        return spark.read.options(**{**READ_OPTIONS, "inferSchema": "true"}).csv(path)
-    return read_csv_checked(spark, path, schema).where(F.size("_rejected") == 0).drop("_rejected")
+        opts = {**READ_OPTIONS, "inferSchema": "true", "multiLine": str(multi_line).lower()}
+        return spark.read.options(**opts).csv(path)
+    return read_csv_checked(spark, path, schema, multi_line).where(F.size("_rejected") == 0).drop("_rejected")
