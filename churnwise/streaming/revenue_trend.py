@@ -147,16 +147,23 @@ def run_mrr_trend_stream(
     that Python handles one bucket, not one event, per call; a bucket's events
     are merged with vectorised array operations.  More buckets mean smaller
     state rewrites per batch, fewer mean fewer calls; the default is four per
-    shuffle partition, so it grows with the cluster.
+    shuffle partition, so it grows with the cluster.  ``state_buckets=0``
+    keeps one state entry per event: each batch then touches only its own
+    events (work proportional to the batch, not to the state) at the price
+    of one Python call per event, which suits very large logs on many cores.
+    The bucket count is fixed by the first run of a checkpoint.
     """
     if state_buckets is None:
         state_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = (
+        F.col("event_id") if state_buckets == 0 else F.pmod(F.xxhash64("event_id"), F.lit(state_buckets))
+    )
     events = (
         spark.readStream.schema(schemas.REVENUE_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
         .select(
-            F.pmod(F.xxhash64("event_id"), F.lit(state_buckets)).alias("bucket"),
+            bucket.alias("bucket"),
             "event_id",
             "event_month",
             F.unix_micros("recorded_at").alias("recorded_us"),

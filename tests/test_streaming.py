@@ -107,3 +107,12 @@ def test_event_upsert_stream_survives_restart(spark, small_dir, scratch):
         table = run_event_upsert_stream(spark, landing, f"{base}/table", ck)
     table.compact()
     _same(revenue.current_rows(events), table.current())
+
+
+def test_mrr_stream_with_one_state_entry_per_event(spark, small_dir, scratch):
+    events = tables.revenue_events(spark, small_dir)
+    _, landing, result, ck = _dirs(scratch, "mrr-per-event")
+    for land in _land(events, "recorded_at", landing, 4):
+        land()
+        revenue_trend.run_mrr_trend_stream(spark, landing, result, ck, files_per_batch=2, state_buckets=0)
+    _same(revenue.mrr_trend(revenue.current_rows(events)), revenue_trend.mrr_trend_result(spark, result))
