@@ -83,15 +83,6 @@ def month_string(idx) -> Column:
     )
 
 
-def month_start_micros(idx) -> Column:
-    """Epoch microseconds of the first instant (UTC) of month ``idx``."""
-    idx = _col(idx)
-    first_day = F.make_date(
-        F.floor((idx - 1) / 12).cast("int"), (F.pmod(idx - 1, F.lit(12)) + 1).cast("int"), F.lit(1)
-    )
-    return F.unix_date(first_day).cast("long") * F.lit(MICROS_PER_DAY)
-
-
 def index_of(year: int, month: int) -> int:
     """Python-side month index, for parameters such as an analysis period."""
     return 12 * year + month

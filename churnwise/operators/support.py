@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.months import (
     index_of,
-    month_start_micros,
     utc_month,
     utc_month_index,
 )
