@@ -139,12 +139,18 @@ def report_steps(c: DataFrame, r: DataFrame, t: DataFrame) -> list:
     ]
 
 
+# Sheets whose size grows with the customer base; written as many part files.
+LARGE_SHEETS = {"predictive_risk_list"}
+
+
 def _write_steps(spark: SparkSession, steps: list, out_dir: str, label: str) -> DataFrame:
+    """Write each (name, frame) as a CSV export; small summaries go to one
+    file each, customer-level lists to many part files."""
     out = out_dir.rstrip("/")
     rows = []
     for i, (name, df) in enumerate(steps, start=1):
         path = f"{out}/{name}"
-        csv_io.write_csv(df, path, single_file=True)
+        csv_io.write_csv(df, path, single_file=name not in LARGE_SHEETS)
         rows.append((i, name, path))
     listing = spark.createDataFrame(rows, f"step int, {label} string, path string")
     counts = [
