@@ -75,7 +75,7 @@ def billing_churn_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.billing_churn_breakdown(_c(spark, data_dir))
 
 
-# Findings reported in prose, as table operators.
+# Churn timing, reasons, outreach lists and headline figures.
 
 def churn_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_by_tenure(_c(spark, data_dir))
