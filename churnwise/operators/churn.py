@@ -283,3 +283,20 @@ def usage_quantiles_by_status(customers: DataFrame, accuracy: int = 10000) -> Da
             *[F.col("q")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75", "p90"])],
         )
     )
+
+
+CHURN_RATE_BY_COHORT_SQL = f"""
+SELECT strftime(signup_date, '%Y-%m') AS cohort_month,
+       CAST(count(*) AS BIGINT) AS total_customers,
+       CAST(sum(is_churned) AS BIGINT) AS churned_count,
+       {_pct_sql('sum(is_churned)', 'count(*)')} AS churn_rate_percentage
+FROM customers GROUP BY 1 ORDER BY 1
+"""
+
+
+def churn_rate_by_cohort(customers: DataFrame) -> DataFrame:
+    """Customers, churners and exact churn percentage per signup month."""
+    with_cohort = customers.select(
+        F.date_format("signup_date", "yyyy-MM").alias("cohort_month"), "is_churned"
+    )
+    return churn_rate(with_cohort, "cohort_month").orderBy("cohort_month")

@@ -209,3 +209,7 @@ def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arpu_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.arpu_by_plan(_c(spark, data_dir), _r(spark, data_dir))
+
+
+def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return churn.churn_rate_by_cohort(_c(spark, data_dir))

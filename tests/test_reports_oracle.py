@@ -56,11 +56,12 @@ CASES = {
     ),
     "net_revenue_retention": (reports.net_revenue_retention, retention.NET_REVENUE_RETENTION_SQL),
     "arpu_by_plan": (reports.arpu_by_plan, retention.ARPU_BY_PLAN_SQL),
+    "churn_rate_by_cohort": (reports.churn_rate_by_cohort, churn.CHURN_RATE_BY_COHORT_SQL),
 }
 
 ORDERED = {"at_risk_customers", "mrr_trend", "cohort_retention", "churn_by_tenure", "top_customers_by_revenue",
            "monthly_kpi_summary", "ticket_backlog_by_month", "cohort_matrix", "mrr_growth",
-           "cohort_retention_rate", "net_revenue_retention"}
+           "cohort_retention_rate", "net_revenue_retention", "churn_rate_by_cohort"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
