@@ -1,10 +1,10 @@
 """End-to-end jobs that write their outputs, runnable from the command line.
 
-    python -m churnwise.plans.jobs logistic --customers PATH --out DIR
-    python -m churnwise.plans.jobs forest   --customers PATH --out DIR
-    python -m churnwise.plans.jobs report   --data DIR --out DIR
-    python -m churnwise.plans.jobs workbook --data DIR --out DIR
-    python -m churnwise.plans.jobs validate --data DIR --out DIR
+    python -m churnwise logistic --customers PATH --out DIR
+    python -m churnwise forest   --customers PATH --out DIR
+    python -m churnwise report   --data DIR --out DIR
+    python -m churnwise workbook --data DIR --out DIR
+    python -m churnwise validate --data DIR --out DIR
 
 ``--customers`` takes a Parquet dataset (``*.parquet``) or a CSV export.
 The ``(spark, data_dir)`` functions run the same jobs into a fresh folder
@@ -61,10 +61,11 @@ def logistic_churn_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_forest_job(customers: DataFrame, out_dir: str, k: int = 50) -> DataFrame:
     """Encode, split, fit 100 trees, report holdout accuracy, score active
     customers and export the ``k`` riskiest (``high_risk_customers/``)."""
-    return _forest_outputs(ChurnModels(customers), out_dir, k)
+    return write_forest_outputs(ChurnModels(customers), out_dir, k)
 
 
-def _forest_outputs(m: ChurnModels, out_dir: str, k: int = 50) -> DataFrame:
+def write_forest_outputs(m: ChurnModels, out_dir: str, k: int = 50) -> DataFrame:
+    """Write the forest job's outputs from an already prepared model run."""
     out = out_dir.rstrip("/")
     accuracy = evaluation.classification_metrics(m.forest_test_predictions).select("accuracy")
     csv_io.write_csv(accuracy, f"{out}/holdout_accuracy", single_file=True)
@@ -74,7 +75,7 @@ def _forest_outputs(m: ChurnModels, out_dir: str, k: int = 50) -> DataFrame:
 
 
 def forest_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _forest_outputs(models_for(spark, data_dir), run_dir(spark, "forest-risk"))
+    return write_forest_outputs(models_for(spark, data_dir), run_dir(spark, "forest-risk"))
 
 
 # Exports and stores.
