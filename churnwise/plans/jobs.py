@@ -80,6 +80,15 @@ def forest_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Exports and stores.
 
+# Reference SQL (DuckDB dialect) of the two exact results, used by the tests.
+CUSTOMERS_CSV_ROUND_TRIP_SQL = "SELECT * FROM customers"
+REVENUE_EVENTS_MONTH_STORE_SQL = """
+SELECT CASE WHEN regexp_full_match(coalesce(event_month, ''), '[0-9]{4}-(0[1-9]|1[0-2])') THEN event_month END
+         AS event_month,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM revenue_events GROUP BY 1
+"""
+
 def customers_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customers table as a CSV export (twice: the second write
     replaces the first) and read it back with the declared schema."""

@@ -5,6 +5,7 @@ import uuid
 
 from churnwise.plans import jobs
 from churnwise.sources import csv_io
+from tests.compare import assert_same_rows
 
 
 def test_logistic_and_forest_jobs(spark, small_dir, scratch):
@@ -35,3 +36,8 @@ def test_report_workbook_and_validation_jobs(spark, small_dir, scratch):
     total = spark.read.parquet(os.path.join(small_dir, "revenue_events.parquet")).count()
     assert clean.count() + quarantine.count() == total
     assert clean.groupBy("event_id").count().where("count > 1").count() == 0
+
+
+def test_export_and_store_match_reference_sql(spark, mid_dir):
+    assert_same_rows(jobs.customers_csv_round_trip(spark, mid_dir), mid_dir, jobs.CUSTOMERS_CSV_ROUND_TRIP_SQL)
+    assert_same_rows(jobs.revenue_events_month_store(spark, mid_dir), mid_dir, jobs.REVENUE_EVENTS_MONTH_STORE_SQL)
