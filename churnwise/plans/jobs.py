@@ -14,6 +14,7 @@ under the session's ``spark.checkpoint.dir`` and return their main result.
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,15 +154,22 @@ def report_steps(c: DataFrame, r: DataFrame, t: DataFrame) -> list:
 LARGE_SHEETS = {"predictive_risk_list"}
 
 
-def _write_steps(spark: SparkSession, steps: list, out_dir: str, label: str) -> DataFrame:
+def _write_steps(
+    spark: SparkSession, steps: list, out_dir: str, label: str, parallel_writes: int = 4
+) -> DataFrame:
     """Write each (name, frame) as a CSV export; small summaries go to one
     file each, customer-level lists to many part files."""
     out = out_dir.rstrip("/")
-    rows = []
-    for i, (name, df) in enumerate(steps, start=1):
-        path = f"{out}/{name}"
+    rows = [(i, name, f"{out}/{name}") for i, (name, _) in enumerate(steps, start=1)]
+
+    def write(step):
+        (name, df), (_, _, path) = step
         csv_io.write_csv(df, path, single_file=name not in LARGE_SHEETS)
-        rows.append((i, name, path))
+
+    # The outputs are independent; submitting their jobs from a few threads
+    # lets the scheduler run small jobs side by side instead of one by one.
+    with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+        list(pool.map(write, zip(steps, rows)))
     listing = spark.createDataFrame(rows, f"step int, {label} string, path string")
     counts = [
         csv_io.read_csv_raw(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(
