@@ -113,14 +113,17 @@ def run_validation_job(customers: DataFrame, revenue_events: DataFrame, support_
     """Write clean revenue rows and the three quarantine tables."""
     out = out_dir.rstrip("/")
     reasons = validation.revenue_event_reasons(revenue_events, customers)
-    reasons.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/revenue_events_clean")
-    reasons.where(F.col("reason").isNotNull()).select("event_id", "recorded_at", "customer_id", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/revenue_events_quarantine")
-    validation.customers_validation(customers).write.mode("overwrite").parquet(f"{out}/customers_quarantine")
-    validation.support_tickets_validation(support_tickets, customers).write.mode("overwrite").parquet(
-        f"{out}/support_tickets_quarantine"
-    )
+    outputs = {
+        "revenue_events_clean": reasons.where(F.col("reason").isNull()).drop("reason"),
+        "revenue_events_quarantine": reasons.where(F.col("reason").isNotNull()).select(
+            "event_id", "recorded_at", "customer_id", "reason"
+        ),
+        "customers_quarantine": validation.customers_validation(customers),
+        "support_tickets_quarantine": validation.support_tickets_validation(support_tickets, customers),
+    }
+    # Independent outputs: their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda kv: kv[1].write.mode("overwrite").parquet(f"{out}/{kv[0]}"), outputs.items()))
 
 
 def revenue_events_validation(spark: SparkSession, data_dir: str) -> DataFrame:
