@@ -8,6 +8,8 @@ same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,18 +36,24 @@ def load_catalog(
     are managed tables in the session's warehouse.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    results = []
-    for name, path in exports.items():
+
+    def load(item):
+        name, path = item
         # Parse the export once; the table, the rejects and both counts reuse it.
         checked = read_csv_checked(spark, path, schemas.TABLES[name]).persist(StorageLevel.MEMORY_AND_DISK)
-        good = checked.where(F.size("_rejected") == 0).drop("_rejected")
-        save_table(good, f"{namespace}.{name}", location and f"{location.rstrip('/')}/{name}")
-        bad = checked.where(F.size("_rejected") > 0)
-        if rejects_dir:
-            bad.write.mode("overwrite").parquet(f"{rejects_dir.rstrip('/')}/{name}")
-        stored = spark.table(f"{namespace}.{name}").count()
-        results.append((name, stored, bad.count()))
-        checked.unpersist()
+        try:
+            good = checked.where(F.size("_rejected") == 0).drop("_rejected")
+            save_table(good, f"{namespace}.{name}", location and f"{location.rstrip('/')}/{name}")
+            bad = checked.where(F.size("_rejected") > 0)
+            if rejects_dir:
+                bad.write.mode("overwrite").parquet(f"{rejects_dir.rstrip('/')}/{name}")
+            return name, spark.table(f"{namespace}.{name}").count(), bad.count()
+        finally:
+            checked.unpersist()
+
+    # Tables load independently, so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(exports))) as pool:
+        results = list(pool.map(load, exports.items()))
     return spark.createDataFrame(results, "table_name string, row_count bigint, rejected_count bigint")
 
 
