@@ -5,6 +5,8 @@
     python -m churnwise report   --data DIR --out DIR
     python -m churnwise workbook --data DIR --out DIR
     python -m churnwise validate --data DIR --out DIR
+    python -m churnwise catalog  --customers CSV --revenue-events CSV --support-tickets CSV \
+                                 [--namespace saas_analytics] --out REJECTS_DIR
 
 ``--customers`` takes a Parquet dataset (``*.parquet``) or a CSV export.
 The ``(spark, data_dir)`` functions run the same jobs into a fresh folder
@@ -24,7 +26,7 @@ from churnwise.plans.models import ChurnModels, models_for
 from churnwise.session import run_dir
 from churnwise import schemas
 from churnwise.sources import csv_io, month_store, tables
-from churnwise.sources.catalog import NAMESPACE, save_table, use_namespace
+from churnwise.sources.catalog import NAMESPACE, load_catalog, save_table, use_namespace
 from churnwise.sources.tables import read_export
 
 
@@ -234,8 +236,11 @@ def executive_workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="churnwise", description="Run a churn analytics job.")
-    parser.add_argument("job", choices=["logistic", "forest", "report", "workbook", "validate"])
+    parser.add_argument("job", choices=["logistic", "forest", "report", "workbook", "validate", "catalog"])
     parser.add_argument("--customers", help="customers export (Parquet or CSV)")
+    parser.add_argument("--revenue-events", help="revenue_events CSV export (catalog job)")
+    parser.add_argument("--support-tickets", help="support_tickets CSV export (catalog job)")
+    parser.add_argument("--namespace", default=NAMESPACE, help="catalog namespace (catalog job)")
     parser.add_argument("--data", help="folder with the three Parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
     args = parser.parse_args(argv)
@@ -248,13 +253,23 @@ def main(argv=None) -> None:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
     )
+    if args.job == "catalog":
+        exports = {
+            "customers": args.customers,
+            "revenue_events": args.revenue_events,
+            "support_tickets": args.support_tickets,
+        }
+        load_catalog(spark, exports, args.namespace, rejects_dir=args.out).show(truncate=False)
+        return
     if args.job in ("logistic", "forest"):
         customers = read_export(spark, args.customers or f"{args.data}/customers.parquet", "customers")
         if args.job == "logistic":
             m = run_logistic_job(customers, args.out)
             evaluation.model_performance(m.test_predictions).show()
         else:
-            run_forest_job(customers, args.out)
+            m = ChurnModels(customers)
+            write_forest_outputs(m, args.out)
+            evaluation.classification_metrics(m.forest_test_predictions).select("accuracy").show()
         return
     c, r, t = tables.customers(spark, args.data), tables.revenue_events(spark, args.data), tables.support_tickets(spark, args.data)
     if args.job == "report":

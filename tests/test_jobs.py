@@ -3,8 +3,9 @@
 import os
 import uuid
 
+from churnwise import schemas
 from churnwise.plans import jobs
-from churnwise.sources import csv_io
+from churnwise.sources import csv_io, tables
 from tests.compare import assert_same_rows
 
 
@@ -41,3 +42,17 @@ def test_report_workbook_and_validation_jobs(spark, small_dir, scratch):
 def test_export_and_store_match_reference_sql(spark, mid_dir):
     assert_same_rows(jobs.customers_csv_round_trip(spark, mid_dir), mid_dir, jobs.CUSTOMERS_CSV_ROUND_TRIP_SQL)
     assert_same_rows(jobs.revenue_events_month_store(spark, mid_dir), mid_dir, jobs.REVENUE_EVENTS_MONTH_STORE_SQL)
+
+
+def test_catalog_job_from_the_command_line(spark, small_dir, scratch):
+    paths = {}
+    for name in schemas.TABLES:
+        paths[name] = os.path.join(scratch, f"cli-export-{name}-{uuid.uuid4().hex}")
+        csv_io.write_csv(tables.read_table(spark, small_dir, name), paths[name])
+    out = os.path.join(scratch, f"cli-rejects-{uuid.uuid4().hex}")
+    jobs.main([
+        "catalog", "--customers", paths["customers"], "--revenue-events", paths["revenue_events"],
+        "--support-tickets", paths["support_tickets"], "--namespace", "cli_check", "--out", out,
+    ])
+    for name in schemas.TABLES:
+        assert spark.table(f"cli_check.{name}").count() == tables.read_table(spark, small_dir, name).count()
