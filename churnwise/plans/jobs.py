@@ -55,6 +55,7 @@ def write_logistic_outputs(m: ChurnModels, out_dir: str) -> ChurnModels:
 
 
 def logistic_churn_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the logistic job into a fresh run folder; returns the predictions."""
     m = write_logistic_outputs(models_for(spark, data_dir), run_dir(spark, "logistic-churn"))
     return m.predictions
 
@@ -78,6 +79,7 @@ def write_forest_outputs(m: ChurnModels, out_dir: str, k: int = 50) -> DataFrame
 
 
 def forest_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the forest job into a fresh run folder; returns the 50 riskiest."""
     return write_forest_outputs(models_for(spark, data_dir), run_dir(spark, "forest-risk"))
 
 
@@ -129,6 +131,7 @@ def run_validation_job(customers: DataFrame, revenue_events: DataFrame, support_
 
 
 def revenue_events_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the validation job; returns the stored revenue quarantine."""
     out = run_dir(spark, "validation")
     run_validation_job(
         tables.customers(spark, data_dir), tables.revenue_events(spark, data_dir), tables.support_tickets(spark, data_dir), out
@@ -235,6 +238,7 @@ def executive_workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv=None) -> None:
+    """Command-line entry point of the jobs."""
     parser = argparse.ArgumentParser(prog="churnwise", description="Run a churn analytics job.")
     parser.add_argument("job", choices=["logistic", "forest", "report", "workbook", "validate", "catalog"])
     parser.add_argument("--customers", help="customers export (Parquet or CSV)")

@@ -146,73 +146,91 @@ def models_for(spark: SparkSession, data_dir: str) -> ChurnModels:
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs, encoding and label of every customer."""
     return features.churn_features(tables.customers(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact, repeatable 80/20 split of model-eligible customers by churn class."""
     return models_for(spark, data_dir).split.select(KEY, LABEL, "split")
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact, repeatable 80/20 split of forest-eligible customers."""
     return models_for(spark, data_dir).forest_split.select(KEY, LABEL, "split")
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of the ten inputs over training rows."""
     return logistic.scaler_table(models_for(spark, data_dir).logistic.scaler, spark)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training weight of each churn class."""
     m = models_for(spark, data_dir)
     return logistic.class_weights(m.split.where(F.col("split") == "train"))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and standardised coefficients of the logistic model."""
     return models_for(spark, data_dir).coefficients
 
 
 def logistic_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and churn probability of each held-out customer."""
     return models_for(spark, data_dir).test_predictions
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TN, FP, FN and TP counts on held-out customers with their shares."""
     return evaluation.confusion_matrix(models_for(spark, data_dir).test_predictions)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 on held-out customers."""
     return evaluation.classification_metrics(models_for(spark, data_dir).test_predictions)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of the held-out churn probabilities."""
     return evaluation.roc_auc(models_for(spark, data_dir).test_predictions)
 
 
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five model scores rounded to four places."""
     return evaluation.model_performance(models_for(spark, data_dir).test_predictions)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs ranked by the size of their standardised coefficient."""
     return evaluation.feature_importance(models_for(spark, data_dir).coefficients)
 
 
 def churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every eligible customer scored, flagged and banded, riskiest first."""
     return models_for(spark, data_dir).predictions
 
 
 def active_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per risk band with their shares."""
     return scoring.active_risk_distribution(models_for(spark, data_dir).predictions)
 
 
 def predictive_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active predicted churners marked for renewal and low-usage outreach."""
     return scoring.predictive_outreach(models_for(spark, data_dir).predictions)
 
 
 def forest_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest classes of the held-out customers."""
     return models_for(spark, data_dir).forest_test_predictions
 
 
 def forest_active_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest churn probability of every active eligible customer."""
     return models_for(spark, data_dir).forest_active.select(KEY, "billing_cycle_encoded", "churn_probability")
 
 
 def forest_top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 active customers the forest finds riskiest, with all fields."""
     return models_for(spark, data_dir).forest_top_risk()
