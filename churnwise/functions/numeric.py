@@ -31,12 +31,6 @@ def ratio_pct(numerator, denominator) -> Column:
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))
 
 
-def half_even(c, places: int) -> Column:
-    """Round a double half to even at ``places`` decimals (banker's rounding)."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.bround(c, places)
-
-
 def money_sum(c) -> Column:
     """Exact decimal sum of a ``decimal(18,2)`` amount as ``decimal(28,2)``."""
     c = F.col(c) if isinstance(c, str) else c

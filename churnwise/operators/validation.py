@@ -63,12 +63,6 @@ def customers_validation(customers: DataFrame) -> DataFrame:
     )
 
 
-def model_ineligible_reasons(customers: DataFrame) -> F.Column:
-    """Array of model-blocking problems of a row (empty when eligible)."""
-    checks = [(n, c) for n, c in customer_checks() if n in MODEL_BLOCKING]
-    return _problems(checks)
-
-
 def support_tickets_validation(support_tickets: DataFrame, customers: DataFrame) -> DataFrame:
     """Tickets with unknown customers, messy categories or impossible durations."""
     known = customers.select("customer_id", F.lit(True).alias("_known"))
