@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import evaluation, features, sampling, scoring
+from churnwise.operators import evaluation, features, logistic, sampling, scoring
 from churnwise.plans import models as plans
 from tests.compare import assert_same_rows
 from churnwise.operators.features import LOGISTIC_FEATURES
@@ -251,3 +251,30 @@ def test_feature_matrix_names_null_inputs(spark, mid_dir):
     fm = features.feature_matrix(eligible)
     assert fm.columns == ["customer_id", "features", "label"]
     assert fm.count() == eligible.count()
+
+
+def test_scaler_z_scores_and_constant_input(spark):
+    # Made-up training rows: one varying input and one constant input.
+    train = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0)], "a double, b double")
+    scaler = logistic.fit_scaler(train, ["a", "b"])
+    assert scaler.means == [2.0, 5.0] and scaler.stds == [1.0, 0.0] and scaler.scales == [1.0, 1.0]
+    z = scaler.transformer().transform(train).select("z_a", "z_b").orderBy("z_a").collect()
+    assert [tuple(r) for r in z] == [(-1.0, 0.0), (1.0, 0.0)]
+
+
+def test_class_weights_balance_the_training_rows(models):
+    rows = logistic.class_weights(models.split.where(F.col("split") == "train")).collect()
+    total = sum(r["train_rows"] for r in rows)
+    assert sum(r["weight"] * r["train_rows"] for r in rows) == pytest.approx(total)
+
+
+def test_outreach_flags_treat_nulls_as_zero(spark):
+    # Made-up scored rows: a NULL cycle, tenure and usage must give 0 flags.
+    df = spark.createDataFrame(
+        [(1, None, "Annual", None, 10, 0, 0.9), (2, "Starter", None, 12.0, None, 0, 0.8),
+         (3, "Starter", "Annual", 29.9, 10, 0, 0.7)],
+        "customer_id long, plan_name string, billing_cycle string, usage_score double, tenure_months int, "
+        "is_churned int, probability double",
+    )
+    got = scoring.predictive_outreach(scoring.score_columns(df)).collect()
+    assert [(r["customer_id"], r["renewal_window"], r["low_usage"]) for r in got] == [(1, 1, 0), (2, 0, 1), (3, 1, 1)]
