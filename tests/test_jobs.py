@@ -18,8 +18,11 @@ def test_logistic_and_forest_jobs(spark, small_dir, scratch):
     perf = [r["metric"] for r in csv_io.read_csv_raw(spark, f"{out}/model_performance").collect()]
     assert perf == ["Accuracy", "Precision", "Recall", "F1 Score", "AUC-ROC"]
 
+    # The forest job reads a CSV export of the customers.
+    export = os.path.join(scratch, f"customers-export-{uuid.uuid4().hex}")
+    csv_io.write_csv(tables.customers(spark, small_dir), export)
     forest_out = os.path.join(scratch, f"forest-{uuid.uuid4().hex}")
-    jobs.main(["forest", "--customers", os.path.join(small_dir, "customers.parquet"), "--out", forest_out])
+    jobs.main(["forest", "--customers", export, "--out", forest_out])
     top = csv_io.read_csv_raw(spark, f"{forest_out}/high_risk_customers").collect()
     probs = [float(r["churn_probability"]) for r in top]
     assert 0 < len(top) <= 50 and probs == sorted(probs, reverse=True)
