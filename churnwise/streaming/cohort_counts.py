@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schemas
 from churnwise.functions.months import date_month_index, month_index
-from churnwise.streaming.sinks import latest_before, run_to_end, write_version
+from churnwise.streaming.sinks import latest_before, start, write_version
 
 
 def run_cohort_stream(
@@ -24,7 +24,8 @@ def run_cohort_stream(
     result_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
-) -> None:
+    trigger: dict | None = None,
+):
     pairs = (
         spark.readStream.schema(schemas.REVENUE_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -43,14 +44,13 @@ def run_cohort_stream(
         .groupBy("cohort_month", "month_number")
         .agg(F.count(F.lit(1)).alias("active_users"))
     )
-    query = (
+    query = start(
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: write_version(df.coalesce(1), result_dir, batch_id))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(lambda df, batch_id: write_version(df.coalesce(1), result_dir, batch_id)),
+        checkpoint_dir,
+        trigger,
     )
-    run_to_end(query)
+    return query
 
 
 def cohort_stream_result(spark: SparkSession, result_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from churnwise import schemas
 from churnwise.sources.event_store import CurrentEventTable
-from churnwise.streaming.sinks import run_to_end
+from churnwise.streaming.sinks import start
 
 
 def run_event_upsert_stream(
-    spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int = 1,
+    trigger: dict | None = None,
 ) -> CurrentEventTable:
     table = CurrentEventTable(spark, table_root)
     events = (
@@ -23,11 +24,9 @@ def run_event_upsert_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    query = (
-        events.writeStream.foreachBatch(lambda batch, batch_id: table.merge_batch(batch, batch_id))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+    start(
+        events.writeStream.foreachBatch(lambda batch, batch_id: table.merge_batch(batch, batch_id)),
+        checkpoint_dir,
+        trigger,
     )
-    run_to_end(query)
     return table

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnwise import schemas
-from churnwise.streaming.sinks import latest_before, run_to_end, write_version
+from churnwise.streaming.sinks import latest_before, start, write_version
 
 # The per-event state function runs in Python workers; ship it by value so
 # executors need only pandas, not this package.
@@ -140,7 +140,8 @@ def run_mrr_trend_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     state_buckets: int | None = None,
-) -> None:
+    trigger: dict | None = None,
+):
     """Process every file now in ``source_dir`` and stop (available-now).
 
     Event state is grouped into ``state_buckets`` hash buckets of event_id so
@@ -173,13 +174,12 @@ def run_mrr_trend_stream(
     deltas = events.groupBy("bucket").applyInPandasWithState(
         _apply_recordings, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    query = (
-        deltas.writeStream.foreachBatch(_fold(result_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+    query = start(
+        deltas.writeStream.foreachBatch(_fold(result_dir)),
+        checkpoint_dir,
+        trigger,
     )
-    run_to_end(query)
+    return query
 
 
 def mrr_trend_result(spark: SparkSession, result_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnwise import schemas
 from churnwise.operators import features, logistic, scoring
-from churnwise.streaming.sinks import run_to_end
+from churnwise.streaming.sinks import start
 
 
 def run_scoring_stream(
@@ -25,7 +25,8 @@ def run_scoring_stream(
     output_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
-) -> None:
+    trigger: dict | None = None,
+):
     model = PipelineModel.load(model_dir)
     scored_dir = f"{output_dir.rstrip('/')}/scored"
     quarantine_dir = f"{output_dir.rstrip('/')}/quarantine"
@@ -47,13 +48,12 @@ def run_scoring_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    query = (
-        records.writeStream.foreachBatch(score_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+    query = start(
+        records.writeStream.foreachBatch(score_batch),
+        checkpoint_dir,
+        trigger,
     )
-    run_to_end(query)
+    return query
 
 
 def scored_result(spark: SparkSession, output_dir: str) -> DataFrame:

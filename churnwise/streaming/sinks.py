@@ -41,3 +41,17 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start(writer, checkpoint_dir: str, trigger: dict | None = None):
+    """Start a stream writer with its checkpoint.
+
+    With no ``trigger`` the query processes what has arrived and stops
+    (available-now) and this call waits for it; with e.g.
+    ``{"processingTime": "1 minute"}`` it keeps running and the running query
+    is returned for the caller to manage.
+    """
+    query = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or {"availableNow": True})).start()
+    if trigger is None:
+        run_to_end(query)
+    return query

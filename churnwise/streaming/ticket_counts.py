@@ -11,26 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise import schemas
-from churnwise.streaming.sinks import latest_before, run_to_end, write_version
+from churnwise.streaming.sinks import latest_before, start, write_version
 
 
 def run_ticket_count_stream(
-    spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str, files_per_batch: int = 1
-) -> None:
+    spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
+    trigger: dict | None = None,
+):
     tickets = (
         spark.readStream.schema(schemas.SUPPORT_TICKETS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
     counts = tickets.groupBy("category").agg(F.count(F.lit(1)).alias("ticket_count"))
-    query = (
+    query = start(
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: write_version(df.coalesce(1), result_dir, batch_id))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(lambda df, batch_id: write_version(df.coalesce(1), result_dir, batch_id)),
+        checkpoint_dir,
+        trigger,
     )
-    run_to_end(query)
+    return query
 
 
 def ticket_count_result(spark: SparkSession, result_dir: str) -> DataFrame:

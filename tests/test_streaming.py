@@ -116,3 +116,19 @@ def test_mrr_stream_with_one_state_entry_per_event(spark, small_dir, scratch):
         land()
         revenue_trend.run_mrr_trend_stream(spark, landing, result, ck, files_per_batch=2, state_buckets=0)
     _same(revenue.mrr_trend(revenue.current_rows(events)), revenue_trend.mrr_trend_result(spark, result))
+
+
+def test_ticket_stream_keeps_running_with_a_processing_time_trigger(spark, small_dir, scratch):
+    tickets = tables.support_tickets(spark, small_dir)
+    _, landing, result, ck = _dirs(scratch, "tickets-live")
+    first, second = _land(tickets, "opened_at", landing, 4)
+    first()
+    second()
+    query = ticket_counts.run_ticket_count_stream(
+        spark, landing, result, ck, files_per_batch=4, trigger={"processingTime": "1 second"}
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _same(support.tickets_by_category(tickets), ticket_counts.ticket_count_result(spark, result))
