@@ -20,25 +20,35 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01) -> list:
-    """Keys holding at least ``hot_share`` of the fact rows (non-NULL keys)."""
-    counts = fact.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
-    total = fact.count()
-    if total == 0:
-        return []
-    threshold = max(1, math.ceil(hot_share * total))
-    limit = max(1, int(math.floor(1.0 / hot_share)))
-    rows = (
-        counts.where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"), key)
-        .limit(limit)
-        .collect()
+    """Keys holding at least ``hot_share`` of the rows with a non-NULL key.
+
+    The key column is scanned once: the per-key counts are kept while the
+    total and the hot keys are read from them.
+    """
+    counts = (
+        fact.select(key).where(F.col(key).isNotNull()).groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return [r[key] for r in rows]
+    try:
+        total = counts.agg(F.sum("count")).collect()[0][0] or 0
+        if total == 0:
+            return []
+        threshold = max(1, math.ceil(hot_share * total))
+        limit = max(1, int(math.floor(1.0 / hot_share)))
+        rows = (
+            counts.where(F.col("count") >= threshold)
+            .orderBy(F.desc("count"), key)
+            .limit(limit)
+            .collect()
+        )
+        return [r[key] for r in rows]
+    finally:
+        counts.unpersist()
 
 
 def keyed_join(
