@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from churnwise import schemas
 from churnwise.functions.months import date_month_index, month_index
@@ -25,7 +26,7 @@ def run_cohort_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     trigger: dict | None = None,
-):
+) -> StreamingQuery:
     pairs = (
         spark.readStream.schema(schemas.REVENUE_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnwise import schemas
@@ -141,7 +142,7 @@ def run_mrr_trend_stream(
     files_per_batch: int = 1,
     state_buckets: int | None = None,
     trigger: dict | None = None,
-):
+) -> StreamingQuery:
     """Process every file now in ``source_dir`` and stop (available-now).
 
     Event state is grouped into ``state_buckets`` hash buckets of event_id so

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from churnwise import schemas
 from churnwise.operators import features, logistic, scoring
@@ -26,7 +27,7 @@ def run_scoring_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     trigger: dict | None = None,
-):
+) -> StreamingQuery:
     model = PipelineModel.load(model_dir)
     scored_dir = f"{output_dir.rstrip('/')}/scored"
     quarantine_dir = f"{output_dir.rstrip('/')}/quarantine"

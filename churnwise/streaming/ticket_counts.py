@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from churnwise import schemas
 from churnwise.streaming.sinks import latest_before, start, write_version
@@ -17,7 +18,7 @@ from churnwise.streaming.sinks import latest_before, start, write_version
 def run_ticket_count_stream(
     spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str, files_per_batch: int = 1,
     trigger: dict | None = None,
-):
+) -> StreamingQuery:
     tickets = (
         spark.readStream.schema(schemas.SUPPORT_TICKETS)
         .option("maxFilesPerTrigger", files_per_batch)
