@@ -25,7 +25,17 @@ def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
 
 def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame | None:
     """The highest version (below ``batch_id`` when given), without the
-    version column; None when there is none yet."""
+    version column; None when there is none yet.
+
+    Executed micro-batches have consecutive ids, so the previous batch's
+    version is read directly; the folder is listed only when it is missing
+    (the first batch of a query).
+    """
+    if batch_id is not None and batch_id > 0:
+        try:
+            return spark.read.parquet(f"{root.rstrip('/')}/version={int(batch_id) - 1}")
+        except AnalysisException:
+            pass
     versions = read_versions(spark, root)
     if versions is None:
         return None
