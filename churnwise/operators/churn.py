@@ -300,3 +300,49 @@ def churn_rate_by_cohort(customers: DataFrame) -> DataFrame:
         F.date_format("signup_date", "yyyy-MM").alias("cohort_month"), "is_churned"
     )
     return churn_rate(with_cohort, "cohort_month").orderBy("cohort_month")
+
+
+# Stored reasons differ only in case and surrounding spaces ("Too expensive",
+# "too expensive "), so the trend groups them by their trimmed lower case.
+CHURN_REASON_TREND_SQL = """
+SELECT strftime(signup_date + to_months(tenure_months), '%Y-%m') AS churn_month,
+       lower(trim(churn_reason)) AS churn_reason,
+       CAST(count(*) AS BIGINT) AS churned_count,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY strftime(signup_date + to_months(tenure_months), '%Y-%m'))
+         AS pct_of_month_churners
+FROM customers WHERE is_churned = 1
+GROUP BY 1, 2
+ORDER BY churn_month NULLS FIRST, churned_count DESC, churn_reason NULLS FIRST
+"""
+
+
+def churn_month(signup_date="signup_date", tenure_months="tenure_months"):
+    """Month a churner's subscription lapsed, as ``yyyy-MM``.
+
+    The customer table stores no churn date; tenure counts the months a
+    customer was subscribed, so the first month no longer covered is the
+    signup month plus ``tenure_months`` (an active customer's tenure runs to
+    the last month of the analysis).  NULL when the tenure is unknown.
+    """
+    start = F.trunc(F.col(signup_date), "month")
+    return F.date_format(F.add_months(start, F.col(tenure_months)), "yyyy-MM")
+
+
+def churn_reason_trend(customers: DataFrame) -> DataFrame:
+    """Churners per month of churn and normalised reason, with each reason's
+    share of that month's churners, to show whether a reason such as price
+    grows in particular months (renewal dates, price changes)."""
+    counts = (
+        customers.where(F.col("is_churned") == 1)
+        .select(
+            churn_month().alias("churn_month"),
+            F.lower(F.trim(F.col("churn_reason"))).alias("churn_reason"),
+        )
+        .groupBy("churn_month", "churn_reason")
+        .agg(F.count(F.lit(1)).alias("churned_count"))
+    )
+    # The window runs over the aggregated (month, reason) rows only.
+    per_month = Window.partitionBy("churn_month")
+    return counts.withColumn(
+        "pct_of_month_churners", ratio_pct(F.col("churned_count"), F.sum("churned_count").over(per_month))
+    ).orderBy(F.asc_nulls_first("churn_month"), F.desc("churned_count"), F.asc_nulls_first("churn_reason"))

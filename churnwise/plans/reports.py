@@ -257,3 +257,8 @@ def arpu_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, churners and exact churn percentage per signup month."""
     return churn.churn_rate_by_cohort(_c(spark, data_dir))
+
+
+def churn_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churners per month of churn and normalised reason, with monthly shares."""
+    return churn.churn_reason_trend(_c(spark, data_dir))
