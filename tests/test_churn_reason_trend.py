@@ -1,10 +1,13 @@
-"""Churn reasons per month of churn, on a handful of hand-built customers."""
+"""Churn reasons per month of churn, on hand-built customers and on dirty tables."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from churnwise.operators import churn
+from churnwise.plans import reports
+from tests.compare import assert_same_rows
 
 SCHEMA = "customer_id bigint, signup_date date, tenure_months int, is_churned int, churn_reason string"
 
@@ -49,3 +52,8 @@ def test_reason_trend_counts_and_shares(customers):
         ("2022-07", None, 1),
     ]
     assert [r[3] for r in rows] == pytest.approx([100.0, 75.0, 25.0, 100.0])
+
+
+def test_reason_trend_matches_reference_sql_on_dirty_rows(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    assert_same_rows(reports.churn_reason_trend(spark, odd), odd, churn.CHURN_REASON_TREND_SQL, ordered=True)
