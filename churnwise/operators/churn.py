@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.numeric import exact_percentage, ratio_pct
+from churnwise.operators.features import feature_columns
 
 # Reference SQL (DuckDB dialect) of the exact results, used by the tests.
 # PCT(a, b) below is spelled out inline: half away from zero to 2 places.
@@ -346,3 +347,54 @@ def churn_reason_trend(customers: DataFrame) -> DataFrame:
     return counts.withColumn(
         "pct_of_month_churners", ratio_pct(F.col("churned_count"), F.sum("churned_count").over(per_month))
     ).orderBy(F.asc_nulls_first("churn_month"), F.desc("churned_count"), F.asc_nulls_first("churn_reason"))
+
+
+# The 0/1 inputs of the churn models, reported one by one.
+MODEL_FLAGS = ["high_churn_channel", "high_support", "is_annual", "near_renewal"]
+
+CHURN_RATE_BY_MODEL_FLAG_SQL = f"""
+WITH f AS (
+  SELECT CASE WHEN acquisition_channel IN ('Paid Ads', 'Social Media') THEN 1 ELSE 0 END AS high_churn_channel,
+         CASE WHEN support_tickets > 3 THEN 1 ELSE 0 END AS high_support,
+         CASE WHEN billing_cycle = 'Annual' THEN 1 ELSE 0 END AS is_annual,
+         CASE WHEN tenure_months BETWEEN 10 AND 14 THEN 1 ELSE 0 END AS near_renewal,
+         is_churned
+  FROM customers),
+u AS (
+  SELECT 'high_churn_channel' AS flag, high_churn_channel AS flag_value, is_churned FROM f
+  UNION ALL SELECT 'high_support', high_support, is_churned FROM f
+  UNION ALL SELECT 'is_annual', is_annual, is_churned FROM f
+  UNION ALL SELECT 'near_renewal', near_renewal, is_churned FROM f)
+SELECT flag, flag_value,
+       CAST(count(*) AS BIGINT) AS total_customers,
+       CAST(sum(is_churned) AS BIGINT) AS churned_count,
+       {_pct_sql('sum(is_churned)', 'count(*)')} AS churn_rate_percentage
+FROM u GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+def churn_rate_by_model_flag(customers: DataFrame, flags=MODEL_FLAGS) -> DataFrame:
+    """Customers, churners and exact churn percentage with and without each
+    0/1 model input (high-churn channel, high support load, annual billing,
+    renewal window), to check that every flag separates churners.
+
+    Customers are first reduced to one row per combination of the flags (at
+    most ``2 ** len(flags)`` rows, combined map-side); only those rows are
+    unpivoted and summed per flag, so the table is scanned once.
+    """
+    derived = feature_columns()
+    combos = (
+        customers.select(*[derived[f].alias(f) for f in flags], "is_churned")
+        .groupBy(*flags)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("is_churned").alias("churned"))
+    )
+    per_flag = combos.unpivot(["n", "churned"], flags, "flag", "flag_value")
+    return (
+        per_flag.groupBy("flag", "flag_value")
+        .agg(
+            F.sum("n").cast("bigint").alias("total_customers"),
+            F.sum("churned").cast("bigint").alias("churned_count"),
+        )
+        .withColumn("churn_rate_percentage", exact_percentage("churned_count", "total_customers"))
+        .orderBy("flag", "flag_value")
+    )

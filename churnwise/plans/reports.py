@@ -262,3 +262,8 @@ def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners per month of churn and normalised reason, with monthly shares."""
     return churn.churn_reason_trend(_c(spark, data_dir))
+
+
+def churn_rate_by_model_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate with and without each 0/1 input of the churn models."""
+    return churn.churn_rate_by_model_flag(_c(spark, data_dir))

@@ -58,12 +58,13 @@ CASES = {
     "arpu_by_plan": (reports.arpu_by_plan, retention.ARPU_BY_PLAN_SQL),
     "churn_rate_by_cohort": (reports.churn_rate_by_cohort, churn.CHURN_RATE_BY_COHORT_SQL),
     "churn_reason_trend": (reports.churn_reason_trend, churn.CHURN_REASON_TREND_SQL),
+    "churn_rate_by_model_flag": (reports.churn_rate_by_model_flag, churn.CHURN_RATE_BY_MODEL_FLAG_SQL),
 }
 
 ORDERED = {"at_risk_customers", "mrr_trend", "cohort_retention", "churn_by_tenure", "top_customers_by_revenue",
            "monthly_kpi_summary", "ticket_backlog_by_month", "cohort_matrix", "mrr_growth",
            "cohort_retention_rate", "net_revenue_retention", "churn_rate_by_cohort",
-           "churn_reason_trend"}
+           "churn_reason_trend", "churn_rate_by_model_flag"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
