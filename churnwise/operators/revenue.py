@@ -220,9 +220,10 @@ def current_rows(revenue_events: DataFrame) -> DataFrame:
 
     Rows sharing event_id and recorded_at are identical copies, so the first
     row in descending recording order is well defined.  This is one shuffle
-    by event_id (event ids are never hot) and a sort within it; columns a
-    caller does not use are pruned from the scan, and Spark applies the
-    ``rank = 1`` limit per partition before the shuffle.
+    by event_id and a sort within it; columns a caller does not use are
+    pruned from the scan.  Spark applies the ``rank = 1`` limit per input
+    split before the shuffle (a partial window group limit), so even an
+    event id re-sent millions of times ships at most one row per split.
     """
     newest_first = Window.partitionBy("event_id").orderBy(F.desc("recorded_at"))
     return (
