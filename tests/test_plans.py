@@ -1,4 +1,5 @@
-"""Report plans stay inside the JVM and never pair rows all against all."""
+"""Report and model plans stay inside the JVM and never pair rows all
+against all."""
 
 import contextlib
 import inspect
@@ -6,21 +7,27 @@ import io
 
 import pytest
 
-from churnwise.plans import reports
+from churnwise.plans import models, reports
 
-REPORTS = sorted(
-    name
-    for name, fn in inspect.getmembers(reports, inspect.isfunction)
-    if fn.__module__ == reports.__name__ and not name.startswith("_")
-)
+
+def _queries(module, skip=()):
+    return sorted(
+        (module.__name__, name)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__ and not name.startswith("_") and name not in skip
+    )
+
+
+QUERIES = _queries(reports) + _queries(models, skip={"models_for"})
+MODULES = {reports.__name__: reports, models.__name__: models}
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"]
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_plan_has_no_all_pairs_join_or_python(spark, small_dir, name):
+@pytest.mark.parametrize("module, name", QUERIES)
+def test_plan_has_no_all_pairs_join_or_python(spark, small_dir, module, name):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        getattr(reports, name)(spark, small_dir).explain(mode="formatted")
+        getattr(MODULES[module], name)(spark, small_dir).explain(mode="formatted")
     plan = out.getvalue()
     assert plan.strip()
     assert [op for op in FORBIDDEN if op in plan] == []
