@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
+from churnwise.llm.license_scan import scan_licenses
+from churnwise.llm.mixing import mix_sources
 from churnwise.llm.substring_dedup import drop_repeated_passages
+from churnwise.llm.url_filter import judge_urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +21,67 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages of 35 words that occur elsewhere."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs, window=35).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix of all sources to target weights takes."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    mix = mix_sources(docs, weights=(3, 1, 2), share=1.5, most=2.0)
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+#: Which hosts and folders the crawl takes pages from.
+SITE_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the site rules allow, and the rule that decides."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every formatted conversation, read back from its training text."""
+    line = lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+    return (
+        format_conversations(conversations)
+        .withColumn("turns", read_turns(F.col("formatted")))
+        .withColumn("learned", loss_text(F.col("segments")))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
+            F.length("learned").cast("long").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+            "valid",
+        )
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document: fixed phrases and all signature rules.
+
+    ``score`` tells how sure it is that the document carries a license: from 0
+    without a detection towards 1 with many or specific ones.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    phrases = F.filter("detections", lambda d: d["phrase"])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda d: d["label"]))), ",")
+    doubt = F.aggregate("detections", F.lit(1.0), lambda left, d: left * (1 - 0.9 * F.least(d["priority"], F.lit(50)) / 50))
+    return scan_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda d: d["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(phrases, lambda d: d["start"])).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        (1 - doubt).alias("score"),
+    )

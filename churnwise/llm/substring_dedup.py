@@ -27,6 +27,9 @@ from churnwise.llm.tokens import common_spans, mix, rare_first, span_digests, sp
 #: Words of the spans that minimisers are chosen from.
 SPAN = 5
 
+#: Packed runs per Arrow batch.
+PACKED_ROWS = 20_000
+
 #: Windows that a counting task sorts at a time, rounded up to whole buckets.
 SORTED_WINDOWS = 1 << 20
 
@@ -61,14 +64,22 @@ def _counted_runs(docs: DataFrame, window: int, classes: np.ndarray) -> DataFram
 
     def pack(batches):
         for batch in batches:
-            for minimiser, digest, _, _, windows, first, size in _runs(batch.column(0), window, classes):
-                _, one, times = np.unique(np.stack([minimiser, digest]), axis=1, return_index=True, return_counts=True)
-                flat = np.repeat(first[one] - np.cumsum(size[one]) + size[one], size[one]) + np.arange(size[one].sum())
-                packed = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(one), [None, pa.py_buffer(np.append(0, np.cumsum(size[one] * 8)).astype(np.int64)), pa.py_buffer(windows[flat])]
-                ).cast(pa.binary())
+            parts = [(m, d, f, s, w) for m, d, _, _, w, f, s in _runs(batch.column(0), window, classes)]
+            if not parts:
+                continue
+            minimiser, run, _, size, windows = [np.concatenate(c) for c in zip(*parts)]
+            _, one, times = np.unique(np.stack([minimiser, run]), axis=1, return_index=True, return_counts=True)
+            begin, size = (np.cumsum(size) - size)[one], size[one]
+            ends = np.cumsum(size)
+            windows = windows[np.repeat(begin - ends + size, size) + np.arange(ends[-1])]
+            for since in range(0, len(one), PACKED_ROWS):
+                some = slice(since, since + PACKED_ROWS)
+                bounds = np.append(ends[since] - size[since], ends[some])
+                packed = pa.Array.from_buffers(
+                    pa.binary(), len(one[some]), [None, pa.py_buffer(((bounds - bounds[0]) * 8).astype(np.int32)), pa.py_buffer(windows[bounds[0] : bounds[-1]])]
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(minimiser[one]), pa.array(digest[one]), pa.array(times), packed], names=["minimiser", "run", "times", "windows"]
+                    [pa.array(minimiser[one[some]]), pa.array(run[one[some]]), pa.array(times[some]), packed], names=["minimiser", "run", "times", "windows"]
                 )
 
     return docs.select("text").mapInArrow(pack, "minimiser long, run long, times long, windows binary")
@@ -89,7 +100,10 @@ def _repeated_in_runs(runs: DataFrame, window: int) -> DataFrame:
         total = np.bincount(group, weights=times[row][order])
         repeated = np.zeros(len(order), bool)
         repeated[order] = total[group] > 1
-        at = np.flatnonzero(repeated)
+        # A run that came from several batches is reported once.
+        one = np.zeros(len(packed), bool)
+        one[np.unique(np.stack([minimiser, run]), axis=1, return_index=True)[1]] = True
+        at = np.flatnonzero(repeated & one[row])
         within = at - (np.cumsum(size) - size)[row[at]]
         opens = np.ones(len(at), bool)
         opens[1:] = (row[at][1:] != row[at][:-1]) | (np.diff(within) > window)
