@@ -206,8 +206,8 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None) -> Data
 
     gated = F.flatten(F.transform(F.filter(made, lambda k: F.contains(F.col("__words"), k["keyword"])), lambda k: k["rules"]))
     every = F.array_sort(F.array_distinct(F.flatten(F.transform(gated, detect))))
-    # In this order a range can only lie inside one that came before it, or in an
-    # equal one; `ends` is the farthest end so far for the priority to beat.
+    # In this order a range can only lie inside one that came before it, so one
+    # pass suffices; `open` has those that reach beyond the current start.
     keep = lambda done, d: F.when(
         d["phrase"] | ~F.exists(done["open"], lambda o: (o["back"] <= d["back"]) & (o["rank"] <= d["rank"])),
         F.struct(

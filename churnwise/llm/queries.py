@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
+from churnwise.llm.decontamination import find_leaks
 from churnwise.llm.license_scan import scan_licenses
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.substring_dedup import drop_repeated_passages
@@ -85,3 +86,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("detections")).alias("labels"),
         (1 - doubt).alias("score"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that windows of 10 benchmark words cover."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    n_hit = F.aggregate("leaks", F.lit(0), lambda n, s: n + s["until"] - s["since"]).cast("long")
+    items = F.array_sort(F.transform("leaked_items", lambda i: i.cast("string")))
+    return find_leaks(docs, _table(spark, data_dir, "benchmark"), window=10).select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("leaked_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )

@@ -21,8 +21,11 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 #: Texts are processed in groups of about this many bytes, which bounds memory.
 GROUP_BYTES = 1 << 20
 
-_IS_SPACED_WORD = np.ones(256, bool)
-_IS_SPACED_WORD[list(SPACES)] = False
+#: For each byte whether it belongs to a word: words between ``SPACES``, and
+#: words of digits, letters and all non-ASCII characters.
+SPACED = ~np.isin(np.arange(256), list(SPACES))
+ALPHANUMERIC = np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -104,8 +107,9 @@ def text_groups(texts: pa.Array | pa.ChunkedArray, group_bytes: int = GROUP_BYTE
         begin = stop
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Space-separated words of every text; ``lower`` lower-cases A to Z only."""
+def split_words(texts: pa.Array, lower: bool = False, kind: np.ndarray = SPACED) -> Words:
+    """Words of every text, of a ``kind`` given by its bytes; ``lower``
+    lower-cases A to Z only, which leaves byte offsets as they are."""
     _, offsets, values = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(values, np.uint8)[offsets[0] : offsets[-1]] if values and offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
@@ -113,17 +117,18 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_SPACED_WORD[data]
+    inside[1:-1] = kind[data]
     starts_text = np.zeros(len(data) + 1, bool)
     starts_text[bounds] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | starts_text[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | starts_text[1:])) + 1
     first = np.searchsorted(start, bounds)
     doc = np.repeat(np.arange(len(texts)), np.diff(first))
-    return Words(data, _word_digests(data, start, end), start, end, doc, first)
+    return Words(data, range_digests(data, start, end), start, end, doc, first)
 
 
-def _word_digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A digest of the bytes in each range; no range may be empty."""
     if not len(start):
         return np.zeros(0, np.uint64)
     length = end - start
