@@ -10,6 +10,7 @@ from churnwise.llm.chat_format import format_conversations, loss_text, read_turn
 from churnwise.llm.decontamination import find_leaks
 from churnwise.llm.license_scan import scan_licenses
 from churnwise.llm.mixing import mix_sources
+from churnwise.llm.quality_rules import clean_lines
 from churnwise.llm.substring_dedup import drop_repeated_passages
 from churnwise.llm.url_filter import judge_urls
 
@@ -101,3 +102,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether line-first cleaning keeps it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return clean_lines(docs).drop("text", "clean_text")
