@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
 from churnwise.llm.decontamination import find_leaks
 from churnwise.llm.license_scan import scan_licenses
+from churnwise.llm.line_dedup import LineStore
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.quality_rules import clean_lines
 from churnwise.llm.substring_dedup import drop_repeated_passages
@@ -108,3 +109,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether line-first cleaning keeps it."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return clean_lines(docs).drop("text", "clean_text")
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that 10 or more documents have."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = LineStore.empty(spark, most_docs=10).add(docs).drop_shared_lines(docs)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
