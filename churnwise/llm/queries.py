@@ -13,6 +13,7 @@ from churnwise.llm.line_dedup import LineStore
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.quality_rules import clean_lines
 from churnwise.llm.substring_dedup import drop_repeated_passages
+from churnwise.llm.toxicity import tag_toxic, train_tagger
 from churnwise.llm.url_filter import judge_urls
 
 
@@ -116,3 +117,15 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     kept = LineStore.empty(spark, most_docs=10).add(docs).drop_shared_lines(docs)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document.  A third of all ids is held out:
+    their labels are never used."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    tagger = train_tagger(docs, _table(spark, data_dir, "labels"), usable=~held_out)
+    score = F.col("toxic_score")
+    return tag_toxic(docs, tagger).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"), F.size("toxic_spans").alias("n_spans")
+    )
