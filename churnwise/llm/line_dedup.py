@@ -209,11 +209,12 @@ class LineStore:
         dealt = heads.unionByName(rows).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("cells").isNull())
         return dealt.mapInArrow(probe, lines.schema)
 
-    def drop_shared_lines(self, docs: DataFrame) -> DataFrame:
+    def drop_shared_lines(self, docs: DataFrame, most_dropped: float = 1.0) -> DataFrame:
         """``docs`` without the lines that too many documents of the store have.
 
         Adds ``n_lines`` (before) and ``n_dropped``.  Every occurrence of a shared
-        line goes.  A NULL or empty text is one empty line; without lines left,
+        line goes, but a document that would lose more than ``most_dropped`` of its
+        lines keeps them all: it is a copy as a whole.  A NULL or empty text is one empty line; without lines left,
         the text is empty.
         """
         docs = with_text_key(docs.drop("n_lines", "n_dropped"))
@@ -228,6 +229,7 @@ class LineStore:
             kept = F.when(F.col("__shared").isNull(), lines).otherwise(
                 F.filter(lines, lambda line: ~(long_enough(line) & F.array_contains("__shared", _key(line))))
             )
+            kept = F.when(F.size(kept) < (1 - most_dropped) * F.size(lines), lines).otherwise(kept)
         else:
             docs, kept = docs.drop(TEXT_KEY).withColumn("__shared", F.lit(None)), lines
         return (

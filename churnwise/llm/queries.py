@@ -11,6 +11,7 @@ from churnwise.llm.decontamination import find_leaks
 from churnwise.llm.license_scan import scan_licenses
 from churnwise.llm.line_dedup import LineStore
 from churnwise.llm.mixing import mix_sources
+from churnwise.llm.ngram_join import Similar, group_similar
 from churnwise.llm.quality_rules import clean_lines
 from churnwise.llm.substring_dedup import drop_repeated_passages
 from churnwise.llm.toxicity import tag_toxic, train_tagger
@@ -129,3 +130,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_toxic(docs, tagger).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted"), F.size("toxic_spans").alias("n_spans")
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are 85% the same."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return group_similar(docs, Similar(size=4, percent=85)).select("doc_id", "n_shingles", "component_id")
