@@ -17,14 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.llm.rows import broadcast_if_small
 from churnwise.session import materialize
 
 #: Key ranges per source; their number bounds the running sums, not the sample.
 RANGES = 1 << 14
 
-#: Source tables up to this many rows are broadcast, larger ones are joined by shuffle.
-BROADCAST_SOURCES = 50_000
-
 _RESULTS = ("size", "source_size", "target", "taken")
 
 
@@ -109,7 +107,7 @@ def mix_sources(
         .where((F.col("before") < F.col("rest")) & (F.col("rest") <= F.col("before") + F.col("words")))
         .select("name", F.col("range").alias("last_range"), (F.col("rest") - F.col("before")).alias("left"))
     )
-    last = _small(materialize(last))
+    last = broadcast_if_small(materialize(last))
     keyed = drawn.withColumn("range", F.floor(RANGES * (1 - F.exp(-F.col("__key")))))
     ending = keyed.join(last, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("last_range")))
     ending = ending.groupBy("source", "__key", "last_range", "left").agg(F.sum("size").alias("size"))
@@ -119,7 +117,7 @@ def mix_sources(
 
     ends = last.join(keys.withColumnRenamed("name", "of"), F.col("name").eqNullSafe(F.col("of")), "left").drop("of", "left")
     plan = budgets.join(ends, F.col("source").eqNullSafe(F.col("name")), "left").drop("name").withColumnRenamed("source", "__source")
-    plan = _small(materialize(plan))
+    plan = broadcast_if_small(materialize(plan))
     own_range = F.floor(RANGES * (1 - F.exp(-F.col("__key"))))
     sampled = (own_range < F.col("last_range")) | ((own_range == F.col("last_range")) & (F.col("__key") <= F.col("last_key")))
     return (
@@ -128,6 +126,3 @@ def mix_sources(
         .drop("__key", "__source", "passes", "rest", "last_range", "last_key")
     )
 
-
-def _small(per_source: DataFrame) -> DataFrame:
-    return F.broadcast(per_source) if per_source.count() <= BROADCAST_SOURCES else per_source

@@ -9,7 +9,8 @@ them is the one for which both together cost least.
 Equal sets are joined once, as a class.  In each list, every set is first
 compared with one of them only.  After that, only sets that are still in
 different components are compared, so a large group of near copies does not
-grow into all its pairs, and no link between groups is missed.
+grow into all its pairs, and no link between groups is missed.  A parity bitmap
+per set rules most pairs out before their texts are read.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.llm.components import components
-from churnwise.llm.rows import TEXT_KEY, join_by_row, with_columns_from_text, with_text_key
+from churnwise.llm.rows import TEXT_KEY, broadcast_if_small, join_by_row, with_columns_from_text, with_text_key
 from churnwise.llm.tokens import common_spans, mix, rare_first, split_words, text_groups
 from churnwise.session import materialize
 
+#: 64-bit words of a set's parity bitmap.
+BITMAP = 16
+
 #: Entries of an inverted list that a set meets on average, for the costs.
 MET = 3
 
@@ -72,16 +76,27 @@ def _set_ids(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return ids.view(np.int64)
 
 
+def _parities(keys: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
+    """A bitmap per text in which every shingle flips one bit.  Two sets differ in
+    at least as many shingles as their bitmaps in bits."""
+    bits = np.zeros((n, BITMAP), np.uint64)
+    bit = mix(keys) % np.uint64(64 * BITMAP)
+    np.bitwise_xor.at(bits, (doc, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return bits.view(np.int64)
+
+
 def _with_sets(docs: DataFrame, like: Similar, classes: np.ndarray) -> DataFrame:
     def measure(texts: pa.Array) -> list:
-        counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        counts, ids, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, BITMAP), np.int64)]
         for _, group in text_groups(texts):
-            keys, _, n = _shingle_sets(group, like.size, classes)
+            keys, doc, n = _shingle_sets(group, like.size, classes)
             counts.append(n)
             ids.append(_set_ids(keys, n))
-        return [np.concatenate(counts), np.concatenate(ids)]
+            bits.append(_parities(keys, doc, len(group)))
+        bits = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BITMAP, np.concatenate(bits).reshape(-1))
+        return [np.concatenate(counts), np.concatenate(ids), bits]
 
-    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())]
+    fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType()))]
     return with_columns_from_text(with_text_key(docs.select("doc_id", "text")), fields, measure).drop("text")
 
 
@@ -139,8 +154,18 @@ def _may_link(like: Similar, n: Column, at: Column, other_n: Column, other_at: C
     return F.least(n - at, other_n - other_at) * (100 + like.percent) >= like.percent * (n + other_n)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, like: Similar) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets really are similar."""
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similar) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose sets really are similar.  ``sets``
+    has the size, bitmap and one row of ``docs`` of each."""
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, d: n + d)
+    total = F.col("n_a") + F.col("n_b")
+    possible = pairs.join(side("a"), "a").join(side("b"), "b").where((total - differ) * (100 + like.percent) >= 2 * like.percent * total)
+    pairs = materialize(possible.select("a", "b"))
+    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    rows = broadcast_if_small(materialize(needed.join(sets, "set_id").select("set_id", "row.*")))
+    texts = join_by_row(with_text_key(docs.select("doc_id", "text")), rows, how="inner").select("set_id", "text")
+    texts = texts.dropDuplicates(["set_id"])
     named = lambda side: texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"))
     both = pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b")
     flat = np.zeros(1 << 16, np.uint8)
@@ -188,32 +213,31 @@ def group_similar(docs: DataFrame, like: Similar = Similar()) -> DataFrame:
     every = "over (partition by key)"
     lists = lists.withColumns({"least": F.expr(f"min(set_id) {every}"), "most": F.expr(f"max(set_id) {every}")})
     lists = materialize(lists.where("least <> most").select("key", "set_id", "n", "at").distinct())
-    one = lists.select("set_id").distinct().join(sets, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", TEXT_KEY)).alias("row"))
-    rows = one.select("set_id", "row.*")
-    texts = join_by_row(with_text_key(docs.select("doc_id", "text")), rows).where("set_id is not null").select("set_id", "text")
-    texts = materialize(texts.dropDuplicates(["set_id"]))
+    one = sets.where("n_shingles > 0").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.min(F.struct("doc_id", TEXT_KEY)).alias("row")
+    )
+    one = materialize(one)
 
     hub = lists.groupBy("key").agg(F.min(F.struct("at", "set_id", "n")).alias("hub"))
     near = lists.join(hub, "key").where(F.col("set_id") != F.col("hub.set_id"))
     near = near.where(_may_link(like, F.col("n"), F.col("at"), F.col("hub.n"), F.col("hub.at")))
     near = _pairs(near.select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")))
-    links = materialize(_similar(near, texts, like))
+    links = materialize(_similar(near, one, docs, like))
     known = components(links)
 
     placed = lists.join(known, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id")).drop("node")
-    placed = materialize(placed)
     main = placed.groupBy("key").agg(F.min(F.struct("at", "set_id", "component")).alias("hub"), F.min("component").alias("least"), F.max("component").alias("most"))
     main = main.where("least <> most").select("key", F.col("hub.component").alias("main"))
     open_lists = placed.join(main, "key")
     others = open_lists.where("component <> main").select("key", *[F.col(c).alias(f"own_{c}") for c in ("set_id", "n", "at", "component")])
     rest = open_lists.join(others, "key").where(F.col("component") != F.col("own_component"))
     rest = rest.where(_may_link(like, F.col("n"), F.col("at"), F.col("own_n"), F.col("own_at")))
-    rest = _pairs(rest.select(F.col("set_id").alias("a"), F.col("own_set_id").alias("b"))).join(near, ["a", "b"], "left_anti")
-    known = components(links.unionByName(_similar(rest, texts, like)))
+    rest = _pairs(rest.select(F.col("set_id").alias("a"), F.col("own_set_id").alias("b")))
+    known = components(links.unionByName(_similar(rest, one, docs, like)))
 
     joined = sets.join(known, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
     least = joined.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = joined.drop("node", "set_id").join(least, "component", "left")
+    grouped = joined.drop("node", "set_id", "bits").join(least, "component", "left")
     some = F.col("n_shingles") > 0
     return grouped.withColumns({"component_id": F.when(some, F.col("component_id")).otherwise(F.col("doc_id")), "component": F.when(some, F.col("component"))})
 

@@ -11,6 +11,14 @@ from pyspark.sql import types as T
 
 TEXT_KEY = "__text_key"
 
+#: Join sides of up to this many narrow rows are broadcast; larger ones are shuffled.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Marks ``df``, which is counted for this and should be saved, for broadcast."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
 
 def with_columns_from_text(docs: DataFrame, fields: list[T.StructField], compute: Callable[[pa.Array], list]) -> DataFrame:
     """Every row of ``docs`` with the columns ``compute`` makes from its text.
@@ -41,9 +49,9 @@ def with_text_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn(TEXT_KEY, F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
 
-def join_by_row(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Left join of keyed ``docs`` to ``found``, which has at most one row per
+def join_by_row(docs: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
+    """Join of keyed ``docs`` to ``found``, which has at most one row per
     ``(doc_id, TEXT_KEY)``; the keys of ``found`` are dropped."""
     found = found.withColumnsRenamed({"doc_id": "__found_id", TEXT_KEY: "__found_key"})
     same = docs["doc_id"].eqNullSafe(found["__found_id"]) & (docs[TEXT_KEY] == found["__found_key"])
-    return docs.join(found, same, "left").drop("__found_id", "__found_key", TEXT_KEY)
+    return docs.join(found, same, how).drop("__found_id", "__found_key", TEXT_KEY)
