@@ -34,9 +34,10 @@ PACKED_ROWS = 20_000
 SORTED_WINDOWS = 1 << 20
 
 
-def within_run(first: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Positions 0, 1, 2, ... inside each run."""
-    return (np.arange(int(size.sum())) - np.repeat(first, size)).astype(np.uint64)
+def _run_digests(windows: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A digest of each run's windows in their order."""
+    within = (np.arange(len(windows)) - np.repeat(first, size)).astype(np.uint64)
+    return mix(np.add.reduceat(mix(windows + mix(within)), first))
 
 
 def _runs(texts: pa.Array, window: int, classes: np.ndarray):
@@ -55,7 +56,7 @@ def _runs(texts: pa.Array, window: int, classes: np.ndarray):
         new[1:] = (minimiser[1:] != minimiser[:-1]) | (doc[1:] != doc[:-1])
         first = np.flatnonzero(new)
         size = np.diff(np.append(first, len(at)))
-        digest = mix(np.add.reduceat(mix(windows + mix(within_run(first, size))), first))
+        digest = _run_digests(windows, first, size)
         yield minimiser[first].view(np.int64), digest.view(np.int64), at[first] - words.first[doc[first]], begin + doc[first], windows, first, size
 
 
@@ -79,18 +80,19 @@ def _counted_runs(docs: DataFrame, window: int, classes: np.ndarray) -> DataFram
                     pa.binary(), len(one[some]), [None, pa.py_buffer(((bounds - bounds[0]) * 8).astype(np.int32)), pa.py_buffer(windows[bounds[0] : bounds[-1]])]
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(minimiser[one[some]]), pa.array(run[one[some]]), pa.array(times[some]), packed], names=["minimiser", "run", "times", "windows"]
+                    [pa.array(minimiser[one[some]]), pa.array(times[some].astype(np.int32)), packed], names=["minimiser", "times", "windows"]
                 )
 
-    return docs.select("text").mapInArrow(pack, "minimiser long, run long, times long, windows binary")
+    return docs.select("text").mapInArrow(pack, "minimiser long, times int, windows binary")
 
 
 def _repeated_in_runs(runs: DataFrame, window: int) -> DataFrame:
     """Word ranges of each run that repeated windows cover, from sorted windows."""
 
-    def ranges(minimiser, run, times, packed):
+    def ranges(minimiser, times, packed):
         windows = np.frombuffer(b"".join(packed), np.uint64)
         size = np.array([len(p) // 8 for p in packed])
+        run = _run_digests(windows, np.cumsum(size) - size, size).view(np.int64)
         row = np.repeat(np.arange(len(packed)), size)
         key = minimiser[row]
         order = np.argsort(windows, kind="stable")
@@ -118,9 +120,9 @@ def _repeated_in_runs(runs: DataFrame, window: int) -> DataFrame:
     def count(batches):
         held, n = [], 0
         for batch in batches:
-            part = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
+            part = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
             held.append(part)
-            n += int(batch.column(3).nbytes) // 8
+            n += int(batch.column(2).nbytes) // 8
             if n < SORTED_WINDOWS:
                 continue
             columns = [np.concatenate(c) for c in zip(*held)]
@@ -128,7 +130,7 @@ def _repeated_in_runs(runs: DataFrame, window: int) -> DataFrame:
             if whole:
                 yield ranges(*[c[:whole] for c in columns])
             held = [[c[whole:] for c in columns]]
-            n = sum(map(len, held[0][3])) // 8
+            n = sum(map(len, held[0][2])) // 8
         if held and len(held[0][0]) + len(held) > 1:
             yield ranges(*[np.concatenate(c) for c in zip(*held)])
 
