@@ -28,8 +28,8 @@ from churnwise.llm.rows import TEXT_KEY, broadcast_if_small, join_by_row, with_c
 from churnwise.llm.tokens import common_spans, mix, rare_first, split_words, text_groups
 from churnwise.session import materialize
 
-#: 64-bit words of a set's parity bitmap.
-BITMAP = 16
+#: Shingles per 64-bit word of a set's parity bitmap.
+PER_WORD = 32
 
 #: Entries of an inverted list that a set meets on average, for the costs.
 MET = 3
@@ -76,24 +76,39 @@ def _set_ids(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return ids.view(np.int64)
 
 
-def _parities(keys: np.ndarray, doc: np.ndarray, n: int) -> np.ndarray:
-    """A bitmap per text in which every shingle flips one bit.  Two sets differ in
-    at least as many shingles as their bitmaps in bits."""
-    bits = np.zeros((n, BITMAP), np.uint64)
-    bit = mix(keys) % np.uint64(64 * BITMAP)
-    np.bitwise_xor.at(bits, (doc, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
-    return bits.view(np.int64)
+def _parities(keys: np.ndarray, doc: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bitmap per text in which every shingle flips one bit, and the number of
+    its words, a power of two that grows with the set.  Two sets differ in at
+    least as many shingles as their bitmaps in bits."""
+    sizes = 1 << np.ceil(np.log2(np.maximum(1, counts / PER_WORD))).astype(np.int64)
+    bit = (mix(keys) % (sizes[doc] * 64).astype(np.uint64)).astype(np.int64)
+    bits = np.zeros(int(sizes.sum()), np.uint64)
+    np.bitwise_xor.at(bits, (np.cumsum(sizes) - sizes)[doc] + (bit % sizes[doc]), np.uint64(1) << (bit // sizes[doc]).astype(np.uint64))
+    return bits.view(np.int64), sizes
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """In how many bits bitmaps differ; the longer is folded to the other's size,
+    which is at most half as long for sets of similar size."""
+    exclusive = lambda a, b: a.bitwiseXOR(b)
+
+    def folded(bits: Column, size: Column) -> Column:
+        half = F.greatest(F.lit(1), F.floor(F.size(bits) / 2).cast("int"))
+        return F.when(F.size(bits) > size, F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), exclusive)).otherwise(bits)
+
+    return F.aggregate(F.zip_with(folded(one, F.size(other)), folded(other, F.size(one)), exclusive), F.lit(0), lambda n, x: n + F.coalesce(F.bit_count(x), F.lit(0)))
 
 
 def _with_sets(docs: DataFrame, like: Similar, classes: np.ndarray) -> DataFrame:
     def measure(texts: pa.Array) -> list:
-        counts, ids, bits = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, BITMAP), np.int64)]
+        counts, ids, bits, sizes = ([np.zeros(0, np.int64)] for _ in range(4))
         for _, group in text_groups(texts):
             keys, doc, n = _shingle_sets(group, like.size, classes)
             counts.append(n)
             ids.append(_set_ids(keys, n))
-            bits.append(_parities(keys, doc, len(group)))
-        bits = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * BITMAP, np.concatenate(bits).reshape(-1))
+            for held, made in zip((bits, sizes), _parities(keys, doc, n)):
+                held.append(made)
+        bits = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32), np.concatenate(bits))
         return [np.concatenate(counts), np.concatenate(ids), bits]
 
     fields = [T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()), T.StructField("bits", T.ArrayType(T.LongType()))]
@@ -158,7 +173,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similar)
     """Those of ``pairs`` (``a``, ``b``) whose sets really are similar.  ``sets``
     has the size, bitmap and one row of ``docs`` of each."""
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
-    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, d: n + d)
+    differ = _differing_bits(F.col("bits_a"), F.col("bits_b"))
     total = F.col("n_a") + F.col("n_b")
     possible = pairs.join(side("a"), "a").join(side("b"), "b").where((total - differ) * (100 + like.percent) >= 2 * like.percent * total)
     pairs = materialize(possible.select("a", "b"))
