@@ -25,6 +25,8 @@ from churnwise.session import materialize
 #: Characters that don't count at either end of a line.
 _BLANKS = " \t\n\x0b\f\r"
 
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
 #: Shared lines per filter; more lines make more shards.
 SHARD_LINES = 50_000
 
@@ -114,7 +116,7 @@ def _lines(text: Column) -> Column:
 
 def _same_line(line: Column) -> Column:
     """What two lines must share to count as the same."""
-    return F.translate(F.btrim(line, F.lit(_BLANKS)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(F.btrim(line, F.lit(_BLANKS)), _UPPER, _LOWER)
 
 
 def _key(line: Column) -> Column:
@@ -150,8 +152,10 @@ class LineStore:
         return self._changed(docs, -1)
 
     def _distinct_keys(self, docs: DataFrame) -> Column:
-        counted = F.filter(_lines(F.col("text")), lambda line: F.length(_same_line(line)) >= max(1, self.least_chars))
-        return F.array_distinct(F.transform(counted, _key))
+        whole = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _UPPER, _LOWER)
+        lines = F.transform(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+        counted = F.array_distinct(F.filter(lines, lambda line: F.length(line) >= max(1, self.least_chars)))
+        return F.transform(counted, lambda line: F.unhex(F.md5(line)))
 
     def _changed(self, docs: DataFrame, by: int) -> LineStore:
         counted = docs.select(F.explode(self._distinct_keys(docs)).alias("key"), F.lit(by).cast("long").alias("n"), F.lit(0).cast("long").alias("was"))
@@ -214,8 +218,8 @@ class LineStore:
 
         Adds ``n_lines`` (before) and ``n_dropped``.  Every occurrence of a shared
         line goes, but a document that would lose more than ``most_dropped`` of its
-        lines keeps them all: it is a copy as a whole.  A NULL or empty text is one empty line; without lines left,
-        the text is empty.
+        lines keeps them all: it is a copy as a whole.  A NULL or empty text is one
+        empty line; without lines left, the text is empty.
         """
         docs = with_text_key(docs.drop("n_lines", "n_dropped"))
         lines = _lines(F.col("text"))
@@ -229,7 +233,8 @@ class LineStore:
             kept = F.when(F.col("__shared").isNull(), lines).otherwise(
                 F.filter(lines, lambda line: ~(long_enough(line) & F.array_contains("__shared", _key(line))))
             )
-            kept = F.when(F.size(kept) < (1 - most_dropped) * F.size(lines), lines).otherwise(kept)
+            if most_dropped < 1:
+                kept = F.when(F.size(kept) < (1 - most_dropped) * F.size(lines), lines).otherwise(kept)
         else:
             docs, kept = docs.drop(TEXT_KEY).withColumn("__shared", F.lit(None)), lines
         return (
