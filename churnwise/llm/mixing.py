@@ -34,7 +34,7 @@ def word_count(text: Column) -> Column:
 def plain_text_share(text: Column) -> Column:
     """A quality weight in (0, 1]: the cube of the share of characters that are
     not symbols, so text full of markup or separators is drawn less often."""
-    plain = F.length(F.regexp_replace(text, r"[#*$%&|<>{}\[\]\\^~=]", ""))
+    plain = F.length(text) - F.regexp_count(text, F.lit(r"[#*$%&|<>{}\[\]\\^~=]"))
     return F.greatest(F.lit(0.05), F.coalesce(F.pow(F.try_divide(plain, F.length(text)), 3), F.lit(1.0)))
 
 
@@ -84,14 +84,11 @@ def mix_sources(
     unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", text), 11) + 0.5) / float(1 << 53)
     docs = docs.drop(*_RESULTS)
     sized = docs.withColumn("size", word_count(text)).withColumn("__key", -F.log(unit) / quality)
-    drawn = sized.select("source", "size", "__key").where("size > 0")
+    own_range = F.floor(RANGES * (1 - F.exp(-F.col("__key"))))
+    drawn = materialize(sized.where("size > 0").select("source", "size", "__key", own_range.alias("range")))
 
-    ranges = (
-        drawn.groupBy("source", F.floor(RANGES * (1 - F.exp(-F.col("__key")))).alias("range"))
-        .agg(F.sum("size").alias("words"))
-        .transform(materialize)
-    )
-    sources = sized.select("source").distinct().join(
+    ranges = materialize(drawn.groupBy("source", "range").agg(F.sum("size").alias("words")))
+    sources = docs.select("source").distinct().join(
         ranges.groupBy(F.col("source").alias("name")).agg(F.sum("words").alias("words")), F.col("source").eqNullSafe(F.col("name")), "left"
     )
     targets = source_targets(sources.select("source", F.coalesce("words", F.lit(0)).alias("source_size")), weights, share, most)
@@ -108,8 +105,7 @@ def mix_sources(
         .select("name", F.col("range").alias("last_range"), (F.col("rest") - F.col("before")).alias("left"))
     )
     last = broadcast_if_small(materialize(last))
-    keyed = drawn.withColumn("range", F.floor(RANGES * (1 - F.exp(-F.col("__key")))))
-    ending = keyed.join(last, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("last_range")))
+    ending = drawn.join(last, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("last_range")))
     ending = ending.groupBy("source", "__key", "last_range", "left").agg(F.sum("size").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("source").orderBy("__key"))
     taken_last = ending.withColumn("middle", so_far - F.col("size") / 2).where(F.col("middle") <= F.col("left"))
@@ -118,7 +114,6 @@ def mix_sources(
     ends = last.join(keys.withColumnRenamed("name", "of"), F.col("name").eqNullSafe(F.col("of")), "left").drop("of", "left")
     plan = budgets.join(ends, F.col("source").eqNullSafe(F.col("name")), "left").drop("name").withColumnRenamed("source", "__source")
     plan = broadcast_if_small(materialize(plan))
-    own_range = F.floor(RANGES * (1 - F.exp(-F.col("__key"))))
     sampled = (own_range < F.col("last_range")) | ((own_range == F.col("last_range")) & (F.col("__key") <= F.col("last_key")))
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("__source")))
