@@ -27,7 +27,7 @@ BEGINNINGS = (5, 6, 7, 8, 10)
 
 #: At most this many documents of each label, and none longer than this many
 #: characters, are used for training.
-SAMPLE = 2_500
+SAMPLE = 1_500
 LONGEST = 100_000
 
 #: Likelihood ratio (twice its logarithm) from which a feature tells toxic texts.
@@ -37,13 +37,13 @@ TELLING = 25.0
 def _features(words: Words) -> np.ndarray:
     """One row per feature kind and one column per word."""
     if not len(words.digest):
-        return np.zeros((len(BEGINNINGS) + 1, 0), np.int64)
+        return np.zeros((len(BEGINNINGS) + 1, 0), np.int32)
     rows = [words.digest]
     for size in BEGINNINGS:
         begin = range_digests(words.data, words.start, np.minimum(words.end, words.start + size))
         rows.append(np.where(words.end - words.start > size, begin, words.digest))
     kinds = np.arange(len(rows), dtype=np.uint64)[:, None]
-    return (mix(np.stack(rows) + kinds) % np.uint64(FEATURES)).astype(np.int64)
+    return (mix(np.stack(rows) + kinds) % np.uint64(FEATURES)).astype(np.int32)
 
 
 def chain_ratios(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
