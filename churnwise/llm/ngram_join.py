@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from churnwise.llm.components import components
 from churnwise.llm.rows import TEXT_KEY, broadcast_if_small, join_by_row, with_columns_from_text, with_text_key
-from churnwise.llm.tokens import common_spans, mix, rare_first, split_words, text_groups
+from churnwise.llm.tokens import CELLS, common_spans, mix, rare_first, split_words, text_groups
 from churnwise.session import materialize
 
 #: Shingles per 64-bit word of a set's parity bitmap.
@@ -183,7 +183,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similar)
     texts = texts.dropDuplicates(["set_id"])
     named = lambda side: texts.select(F.col("set_id").alias(side), F.col("text").alias(f"text_{side}"))
     both = pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "text_a", "text_b")
-    flat = np.zeros(1 << 16, np.uint8)
+    flat = np.zeros(CELLS, np.uint8)
 
     def compare(batches):
         for batch in batches:

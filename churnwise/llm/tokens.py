@@ -158,15 +158,17 @@ def _after(values: np.ndarray, by: int, n: int) -> np.ndarray:
 
 
 #: Cells of the frequency table; its size does not depend on the corpus.
-CELLS = 1 << 16
+CELLS = 1 << 20
 
 
 def common_spans(docs: DataFrame, size: int, lower: bool = False) -> np.ndarray:
     """How common spans of ``size`` words are, as a class from 0 (ordinary) up
     by powers of two, for each of ``CELLS`` cells of span digests.
 
-    Every text is counted.  Spans share cells, so the classes only serve to put
-    common spans last in an order; no result depends on them.
+    Every text is counted.  A task reports only the cells that stand out in its
+    share, as spans that are common in the corpus do.  Spans share cells, so the
+    classes only serve to put common spans last in an order; no result depends
+    on them.
     """
 
     def count(batches):
@@ -175,15 +177,19 @@ def common_spans(docs: DataFrame, size: int, lower: bool = False) -> np.ndarray:
             for _, texts in text_groups(batch.column(0)):
                 digests, inside = split_words(texts, lower).windows(size)
                 total += np.bincount((digests[inside] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
+        usual = total.mean()
+        cells = np.flatnonzero(total > usual + 4 * np.sqrt(usual) + 2)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(cells, -1)), pa.array(np.append(total[cells], total.sum()))], names=["cell", "n"]
+        )
 
     counted = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()  # at most CELLS rows
-    totals = np.zeros(CELLS)
-    totals[rows["cell"].to_numpy(np.int64)] = rows["n"].to_numpy(np.float64)
-    usual = max(1.0, float(totals.mean()))
-    return np.clip(np.floor(np.log2(np.maximum(totals, usual) / usual)), 0, 15).astype(np.uint8)
+    rows = counted.toPandas()  # at most CELLS + 1 rows
+    cells, n = rows["cell"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
+    usual = max(1.0, float(n[cells < 0].sum()) / CELLS)
+    classes = np.zeros(CELLS, np.uint8)
+    classes[cells[cells >= 0]] = np.clip(np.floor(np.log2(np.maximum(n[cells >= 0] / usual, 1))), 0, 15)
+    return classes
 
 
 def rare_first(digests: np.ndarray, classes: np.ndarray) -> np.ndarray:
