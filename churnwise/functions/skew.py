@@ -5,9 +5,9 @@ large share of all rows.  A shuffle join sends every row of a key to one task,
 so a hot key becomes one straggler that may not fit in memory.
 
 ``keyed_join`` first counts rows per key (a column-pruned, map-side combined
-aggregation), keeps the keys whose share of rows reaches ``hot_share`` (at
-most ``1 / hot_share`` keys, so the list is bounded by construction), and
-splits the fact table in two:
+aggregation), keeps the keys whose share of rows reaches ``hot_share`` (by
+default what an average shuffle partition holds, so at most as many keys as
+there are partitions), and splits the fact table in two:
 
 * hot rows join a broadcast of the matching dimension rows (a copy of at most
   ``1 / hot_share`` rows), so they stay spread over their original partitions;
@@ -21,16 +21,22 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01) -> list:
+def partition_share(spark: SparkSession) -> float:
+    """The share of all rows that an average shuffle partition holds, at most 1%."""
+    return min(0.01, 1.0 / int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def hot_keys(fact: DataFrame, key: str, hot_share: float | None = None) -> list:
     """Keys holding at least ``hot_share`` of the rows with a non-NULL key.
 
     The key column is scanned once: the per-key counts are kept while the
     total and the hot keys are read from them.
     """
+    hot_share = hot_share or partition_share(fact.sparkSession)
     counts = (
         fact.select(key).where(F.col(key).isNotNull()).groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -56,7 +62,7 @@ def keyed_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot_share: float = 0.01,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (unique in ``dim``), splitting hot keys.
 

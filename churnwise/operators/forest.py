@@ -33,14 +33,15 @@ def fit_forest(
     label: str = LABEL,
     trees: int = 100,
     max_depth: int = 30,
-    max_bins: int = 128,
+    max_bins: int = 1024,
     min_instances_per_node: int = 1,
     seed: int = 42,
     partitions: int | None = None,
     max_memory_mb: int = 1024,
 ) -> ForestFit:
     """Fit the forest; ``max_depth`` and ``min_instances_per_node`` bound tree
-    size on large inputs.
+    size on large inputs.  With ``max_bins`` above the number of distinct values
+    (usage scores have about 1,000), a split can fall between any two of them.
 
     Deep trees are grown with node ids cached next to the rows (checkpointed
     every 10 levels to the session's checkpoint folder) and a larger

@@ -18,6 +18,7 @@ from __future__ import annotations
 import argparse
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,12 +96,11 @@ FROM revenue_events GROUP BY 1
 """
 
 def customers_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the customers table as a CSV export (twice: the second write
-    replaces the first) and read it back with the declared schema."""
+    """Write the customers table as a CSV export and read it back with the
+    declared schema."""
     path = run_dir(spark, "customers-export") + "/customers"
     customers = tables.customers(spark, data_dir)
     csv_io.write_csv(customers, path)
-    csv_io.write_csv(customers, path)
     return csv_io.read_csv(spark, path, schemas.CUSTOMERS)
 
 
@@ -113,32 +113,48 @@ def revenue_events_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Data quality.
 
+def write_revenue_validation(revenue_events: DataFrame, customers: DataFrame, out_dir: str) -> None:
+    """Write clean revenue rows and quarantined ones; each row is checked once."""
+    out = out_dir.rstrip("/")
+    reasons = validation.revenue_event_reasons(revenue_events, customers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reasons.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/revenue_events_clean")
+        failed = reasons.where(F.col("reason").isNotNull()).select("event_id", "recorded_at", "customer_id", "reason")
+        failed.write.mode("overwrite").parquet(f"{out}/revenue_events_quarantine")
+    finally:
+        reasons.unpersist()
+
+
 def run_validation_job(customers: DataFrame, revenue_events: DataFrame, support_tickets: DataFrame, out_dir: str) -> None:
     """Write clean revenue rows and the three quarantine tables."""
     out = out_dir.rstrip("/")
-    reasons = validation.revenue_event_reasons(revenue_events, customers)
-    outputs = {
-        "revenue_events_clean": reasons.where(F.col("reason").isNull()).drop("reason"),
-        "revenue_events_quarantine": reasons.where(F.col("reason").isNotNull()).select(
-            "event_id", "recorded_at", "customer_id", "reason"
-        ),
-        "customers_quarantine": validation.customers_validation(customers),
-        "support_tickets_quarantine": validation.support_tickets_validation(support_tickets, customers),
-    }
-    # Independent outputs: their jobs are submitted side by side.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        list(pool.map(lambda kv: kv[1].write.mode("overwrite").parquet(f"{out}/{kv[0]}"), outputs.items()))
+    write_revenue_validation(revenue_events, customers, out)
+    validation.customers_validation(customers).write.mode("overwrite").parquet(f"{out}/customers_quarantine")
+    validation.support_tickets_validation(support_tickets, customers).write.mode("overwrite").parquet(f"{out}/support_tickets_quarantine")
 
 
 def revenue_events_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the validation job; returns the stored revenue quarantine."""
+    """Store clean and failing revenue rows; returns the stored quarantine."""
     out = run_dir(spark, "validation")
-    run_validation_job(
-        tables.customers(spark, data_dir), tables.revenue_events(spark, data_dir), tables.support_tickets(spark, data_dir), out
-    )
+    write_revenue_validation(tables.revenue_events(spark, data_dir), tables.customers(spark, data_dir), out)
     return spark.read.parquet(f"{out}/revenue_events_quarantine")
 
 
+def customers_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store customers that fail any check, with every problem; returns the stored table."""
+    path = run_dir(spark, "validation") + "/customers_quarantine"
+    validation.customers_validation(tables.customers(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def support_tickets_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store tickets that fail any check, with every problem; returns the stored table."""
+    path = run_dir(spark, "validation") + "/support_tickets_quarantine"
+    failed = validation.support_tickets_validation(tables.support_tickets(spark, data_dir), tables.customers(spark, data_dir))
+    failed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # The SQL analysis report and the executive workbook.
 
 def report_steps(c: DataFrame, r: DataFrame, t: DataFrame) -> list:
@@ -198,13 +214,15 @@ def run_report(spark: SparkSession, c: DataFrame, r: DataFrame, t: DataFrame, ou
 
 
 def sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tables into the ``saas_analytics`` namespace, select it, and
-    run the analysis script over the catalog tables."""
+    """Select the ``saas_analytics`` namespace and run the analysis script over its
+    tables; those it lacks are stored there first."""
     out = run_dir(spark, "sql-report")
     previous = spark.catalog.currentDatabase()
     use_namespace(spark, NAMESPACE)
     try:
         for name in ("customers", "revenue_events", "support_tickets"):
+            if spark.catalog.tableExists(f"{NAMESPACE}.{name}"):
+                continue  # the report reads stored tables and never replaces them
             save_table(tables.read_table(spark, data_dir, name), name, f"{out}/tables/{name}")
         c, r, t = (spark.table(n) for n in ("customers", "revenue_events", "support_tickets"))
         return run_report(spark, c, r, t, f"{out}/reports")

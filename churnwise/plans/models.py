@@ -28,6 +28,12 @@ class ChurnModels:
         self.test_fraction = test_fraction
         self.seed = seed
 
+    def release(self) -> None:
+        """Free the frames that this run keeps cached."""
+        for kept in vars(self).values():
+            if isinstance(kept, DataFrame):
+                kept.unpersist()
+
     # Logistic regression.
 
     @cached_property
@@ -138,11 +144,16 @@ _RUNS: dict = {}
 
 
 def models_for(spark: SparkSession, data_dir: str) -> ChurnModels:
-    """The shared model run of this session and table folder."""
+    """The shared model run of this session and table folder.  When the customer
+    table's files have changed, a new run replaces the old one."""
     key = (spark.sparkContext.applicationId, id(spark), data_dir)
-    if key not in _RUNS:
-        _RUNS[key] = ChurnModels(tables.customers(spark, data_dir))
-    return _RUNS[key]
+    files = tables.fingerprint(spark, data_dir, "customers")
+    known = _RUNS.get(key)
+    if known is None or known[0] != files:
+        if known:
+            known[1].release()
+        _RUNS[key] = files, ChurnModels(tables.customers(spark, data_dir))
+    return _RUNS[key][1]
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,27 +83,46 @@ def _parse(c: F.Column, dtype: T.DataType) -> F.Column:
     return c.try_cast(dtype)
 
 
+#: Holds the text of a row whose number of fields differs from the header's.
+_MALFORMED = "_malformed"
+
+
 def read_csv_raw(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Every column of the export as text, named by the header."""
-    return spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    """Every column of the export as text, named by the header, and the whole row
+    as ``_malformed`` where it has too few or too many fields."""
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*reader.csv(path).columns, _MALFORMED]])
+    return reader.option("columnNameOfCorruptRecord", _MALFORMED).option("columnPruning", "false").schema(schema).csv(path)
+
+
+def _loses_digits(c: F.Column, dtype: T.DataType) -> F.Column:
+    """Whether a number has more decimal places than its declared type keeps."""
+    if not isinstance(dtype, T.DecimalType):
+        return F.lit(False)
+    return F.coalesce(c.try_cast(T.DecimalType(38, 18)) != c.try_cast(dtype), F.lit(False))
 
 
 def read_csv_checked(
     spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True
 ) -> DataFrame:
     """Read an export by header name into ``schema`` plus ``_rejected``: the
-    names of the declared columns whose non-empty text did not parse."""
+    names of the declared columns whose non-empty text did not parse or would
+    lose decimal places, or ``_malformed`` for a row with too few or too many
+    fields."""
     raw = read_csv_raw(spark, path, multi_line)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"export at {path} lacks columns {missing}")
     parsed = [_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
     failed = [
-        F.when(F.col(f.name).isNotNull() & _parse(F.col(f.name), f.dataType).isNull(), F.lit(f.name))
+        F.when(
+            F.col(f.name).isNotNull() & (_parse(F.col(f.name), f.dataType).isNull() | _loses_digits(F.col(f.name), f.dataType)), F.lit(f.name)
+        )
         for f in schema.fields
         if not isinstance(f.dataType, T.StringType)
     ]
-    rejected = F.filter(F.array(*failed), lambda x: x.isNotNull()) if failed else F.array().cast("array<string>")
+    failed.append(F.when(F.col(_MALFORMED).isNotNull(), F.lit(_MALFORMED)))
+    rejected = F.filter(F.array(*failed), lambda x: x.isNotNull())
     return raw.select(*parsed, rejected.alias("_rejected"))
 
 

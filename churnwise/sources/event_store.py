@@ -30,7 +30,9 @@ from churnwise.sources.tables import conform
 def _read_or_none(spark: SparkSession, path: str):
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

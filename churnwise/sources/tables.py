@@ -31,6 +31,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), schemas.TABLES[name])
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Changes whenever a file of the table is added, removed or rewritten."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    spark.catalog.refreshByPath(path)
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    rows = spark.read.parquet(path).groupBy(file.alias("file")).count()
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("file", "count").cast("decimal(38,0)"))).first())
+
+
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "customers")
 

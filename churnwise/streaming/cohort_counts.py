@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnwise import schemas
 from churnwise.functions.months import date_month_index, month_index
-from churnwise.streaming.sinks import latest_before, start, write_version
+from churnwise.streaming.sinks import latest, start, write_version
 
 
 def run_cohort_stream(
@@ -47,7 +47,7 @@ def run_cohort_stream(
     )
     query = start(
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: write_version(df.coalesce(1), result_dir, batch_id)),
+        .foreachBatch(lambda df, batch_id: write_version(df.repartition(1), result_dir, batch_id)),
         checkpoint_dir,
         trigger,
     )
@@ -55,7 +55,7 @@ def run_cohort_stream(
 
 
 def cohort_stream_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    result = latest_before(spark, result_dir)
+    result = latest(spark, result_dir)
     if result is None:
         return spark.createDataFrame([], "cohort_month string, month_number int, active_users bigint")
     return result.select("cohort_month", "month_number", "active_users").orderBy(

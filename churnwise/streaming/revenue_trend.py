@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnwise import schemas
-from churnwise.streaming.sinks import latest_before, start, write_version
+from churnwise.streaming.sinks import before, latest, start, write_version
 
 # The per-event state function runs in Python workers; ship it by value so
 # executors need only pandas, not this package.
@@ -105,13 +105,12 @@ def _apply_recordings(key, batches, state):
 
 def _fold(totals_dir: str):
     def fold(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
         step = deltas.groupBy("event_month").agg(
             F.sum("d_rows").alias("d_rows"),
             F.sum("d_amount_rows").alias("d_amount_rows"),
             F.sum("d_cents").alias("d_cents"),
         )
-        prev = latest_before(spark, totals_dir, batch_id)
+        prev = before(deltas, totals_dir, batch_id)
         if prev is None:
             merged = step.select(
                 "event_month",
@@ -129,7 +128,7 @@ def _fold(totals_dir: str):
                 ),
                 (F.coalesce(prev["cents"], F.lit(0)) + F.coalesce(step["d_cents"], F.lit(0))).alias("cents"),
             )
-        write_version(merged.coalesce(1), totals_dir, batch_id)
+        write_version(merged.repartition(1), totals_dir, batch_id)
 
     return fold
 
@@ -186,7 +185,7 @@ def run_mrr_trend_stream(
 def mrr_trend_result(spark: SparkSession, result_dir: str) -> DataFrame:
     """The current trend: exact MRR per stored month string, NULL when every
     current row of the month lacks an amount."""
-    totals = latest_before(spark, result_dir)
+    totals = latest(spark, result_dir)
     if totals is None:
         return spark.createDataFrame([], "event_month string, total_mrr decimal(28,2)")
     total = F.when(

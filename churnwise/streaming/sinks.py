@@ -1,8 +1,9 @@
 """Versioned result tables written from ``foreachBatch``.
 
 Version ``k`` of a result is written by micro-batch ``k`` to its own folder
-(overwritten if the batch runs again); the current result is the highest
-version.  Result tables here are small (one row per month or category).
+(overwritten if the batch runs again), under the id of its query.  A query that
+starts with a new checkpoint has a new id, so it never continues or shows what
+an older one left.  Result tables here are small (one row per month or category).
 """
 
 from __future__ import annotations
@@ -12,38 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _run(df: DataFrame) -> str:
+    """The id of the running query, which its checkpoint keeps over restarts."""
+    return df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "manual"
+
+
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={int(batch_id)}")
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/run={_run(df)}/version={int(batch_id)}")
 
 
-def read_versions(spark: SparkSession, root: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(root)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def latest_before(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame | None:
-    """The highest version (below ``batch_id`` when given), without the
-    version column; None when there is none yet.
-
-    Executed micro-batches have consecutive ids, so the previous batch's
-    version is read directly; the folder is listed only when it is missing
-    (the first batch of a query).
-    """
-    if batch_id is not None and batch_id > 0:
-        try:
-            return spark.read.parquet(f"{root.rstrip('/')}/version={int(batch_id) - 1}")
-        except AnalysisException:
-            pass
-    versions = read_versions(spark, root)
-    if versions is None:
+def latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The highest version of the run that wrote last; None when there is none."""
+    runs = _read(spark, root)
+    if runs is None:
         return None
-    cand = versions if batch_id is None else versions.where(F.col("version") < batch_id)
-    top = cand.agg(F.max("version")).collect()[0][0]
-    if top is None:
-        return None
-    return versions.where(F.col("version") == top).drop("version")
+    top = runs.groupBy("run").agg(F.max("_metadata.file_modification_time").alias("at"), F.max("version").alias("version"))
+    top = top.orderBy(F.desc("at")).first()
+    return None if top is None else spark.read.parquet(f"{root.rstrip('/')}/run={top['run']}/version={top['version']}")
+
+
+def before(batch: DataFrame, root: str, batch_id: int) -> DataFrame | None:
+    """What the micro-batch before ``batch`` wrote in the same run; None for the
+    first.  Executed micro-batches have consecutive ids."""
+    return _read(batch.sparkSession, f"{root.rstrip('/')}/run={_run(batch)}/version={int(batch_id) - 1}") if batch_id else None
 
 
 def run_to_end(query) -> None:

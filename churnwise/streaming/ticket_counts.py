@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnwise import schemas
-from churnwise.streaming.sinks import latest_before, start, write_version
+from churnwise.streaming.sinks import latest, start, write_version
 
 
 def run_ticket_count_stream(
@@ -27,7 +27,7 @@ def run_ticket_count_stream(
     counts = tickets.groupBy("category").agg(F.count(F.lit(1)).alias("ticket_count"))
     query = start(
         counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: write_version(df.coalesce(1), result_dir, batch_id)),
+        .foreachBatch(lambda df, batch_id: write_version(df.repartition(1), result_dir, batch_id)),
         checkpoint_dir,
         trigger,
     )
@@ -35,7 +35,7 @@ def run_ticket_count_stream(
 
 
 def ticket_count_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    result = latest_before(spark, result_dir)
+    result = latest(spark, result_dir)
     if result is None:
         return spark.createDataFrame([], "category string, ticket_count bigint")
     return result.select("category", "ticket_count")
