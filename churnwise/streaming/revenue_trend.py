@@ -1,136 +1,73 @@
 """Keep the monthly recurring revenue trend current as revenue events arrive.
 
-Every event counts once, at its latest recording so far.  A stateful
-operator keyed by event_id remembers the event's current (recording time,
-month, amount); when a newer recording arrives it emits a retraction of the
-old contribution and the new one, and re-deliveries or older recordings emit
-nothing.  Each micro-batch folds those signed deltas into a small per-month
-totals table.  Late rows are never dropped: there is no watermark, because
-any correction may arrive at any time.
-
-Amounts travel as integer cents, so totals stay exact.
+Every event counts once, at its latest recording so far.  Each micro-batch is
+reduced to one row per event and joined to what was stored for just these
+events.  Recordings that are newer are stored in turn, and the monthly totals
+change by the difference; re-deliveries and older recordings change nothing.
+Late rows are never dropped, as any correction may arrive at any time.
+
+The recordings are part of the checkpoint, in one folder per micro-batch.  A
+batch reads only the folders of those before it and overwrites its own, so it
+can run again after a failure without counting anything twice.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from churnwise import schemas
-from churnwise.streaming.sinks import before, latest, start, write_version
-
-# The per-event state function runs in Python workers; ship it by value so
-# executors need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "event_month string, d_rows long, d_amount_rows long, d_cents long"
-STATE_SCHEMA = (
-    "ids array<long>, recorded array<long>, months array<string>, has array<boolean>, cents array<long>"
-)
-
-
-def _newest_per_event(pdf: pd.DataFrame):
-    """Arrays of the newest recording of each event in ``pdf``, sorted by id."""
-    ids = pdf["event_id"].to_numpy(dtype=np.int64)
-    rec = pdf["recorded_us"].to_numpy(dtype=np.int64)
-    order = np.lexsort((rec, ids))
-    ids, rec = ids[order], rec[order]
-    last = np.r_[ids[1:] != ids[:-1], True]
-    months = pdf["event_month"].to_numpy(dtype=object)[order][last]
-    cents_col = pdf["cents"].iloc[order][last]
-    has = cents_col.notna().to_numpy()
-    cents = cents_col.fillna(0).to_numpy(dtype=np.int64)
-    return ids[last], rec[last], months, has, cents
-
-
-def _apply_recordings(key, batches, state):
-    """Merge a batch into one bucket of events; yield signed per-month deltas.
-
-    A recording replaces the stored one only when it is strictly newer;
-    re-deliveries and older recordings change nothing.
-    """
-    pdf = pd.concat(list(batches), ignore_index=True)
-    ids, rec, months, has, cents = _newest_per_event(pdf)
-    if state.exists:
-        s_ids, s_rec, s_months, s_has, s_cents = (np.asarray(x) for x in state.get)
-        s_ids, s_rec = s_ids.astype(np.int64), s_rec.astype(np.int64)
-        s_months, s_has, s_cents = s_months.astype(object), s_has.astype(bool), s_cents.astype(np.int64)
-    else:
-        s_ids = s_rec = s_cents = np.empty(0, dtype=np.int64)
-        s_months = np.empty(0, dtype=object)
-        s_has = np.empty(0, dtype=bool)
-    pos = np.searchsorted(s_ids, ids)
-    clipped = np.minimum(pos, max(len(s_ids) - 1, 0))
-    found = (pos < len(s_ids)) & (s_ids[clipped] == ids) if len(s_ids) else np.zeros(len(ids), bool)
-    newer = ~found | (rec > np.where(found, s_rec[clipped] if len(s_ids) else 0, 0))
-    replaced = found & newer
-    old = clipped[replaced]
-    deltas = pd.DataFrame(
-        {
-            "event_month": np.concatenate([s_months[old], months[newer]]),
-            "d_rows": np.concatenate([-np.ones(len(old), np.int64), np.ones(int(newer.sum()), np.int64)]),
-            "d_amount_rows": np.concatenate([-s_has[old].astype(np.int64), has[newer].astype(np.int64)]),
-            "d_cents": np.concatenate([-s_cents[old], cents[newer]]),
-        }
-    )
-    if len(deltas) == 0:
-        return
-    # Overwrite replaced events in place, then add unseen ones and re-sort.
-    s_rec, s_months, s_has, s_cents = s_rec.copy(), s_months.copy(), s_has.copy(), s_cents.copy()
-    s_rec[old], s_months[old], s_has[old], s_cents[old] = (
-        rec[replaced], months[replaced], has[replaced], cents[replaced],
-    )
-    fresh = ~found
-    all_ids = np.concatenate([s_ids, ids[fresh]])
-    order = np.argsort(all_ids, kind="stable")
-    state.update(
-        (
-            all_ids[order].tolist(),
-            np.concatenate([s_rec, rec[fresh]])[order].tolist(),
-            [None if pd.isna(m) else str(m) for m in np.concatenate([s_months, months[fresh]])[order]],
-            np.concatenate([s_has, has[fresh]])[order].tolist(),
-            np.concatenate([s_cents, cents[fresh]])[order].tolist(),
-        )
+from churnwise.operators.revenue import current_rows
+from churnwise.streaming.sinks import before, latest, read_if_written, start, write_version
+
+RECORDING = ["event_month", "mrr", "recorded_at"]
+
+
+def _newer_recordings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``arrived`` (one per event) that replace what is ``stored`` for
+    their event, which ``was`` holds, or that are its first."""
+    touched = arrived.select(F.col("event_id").alias("_touched"))
+    known = current_rows(stored.join(touched, F.col("event_id").eqNullSafe(F.col("_touched")), "left_semi"))
+    known = known.select(F.col("event_id").alias("_known"), F.struct(*RECORDING).alias("was"))
+    was = F.col("was.recorded_at")
+    newer = F.col("was").isNull() | (F.col("recorded_at") > was) | (was.isNull() & F.col("recorded_at").isNotNull())
+    return arrived.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left").where(newer).drop("_known")
+
+
+def _differences(changed: DataFrame) -> DataFrame:
+    """By how much ``changed`` recordings move each month's totals."""
+    came = changed.select("event_month", "mrr", F.lit(1).alias("sign"))
+    went = changed.where(F.col("was").isNotNull()).select("was.event_month", "was.mrr", F.lit(-1).alias("sign"))
+    return came.unionByName(went).select(
+        "event_month",
+        F.col("sign").cast("long").alias("rows"),
+        F.when(F.col("mrr").isNull(), 0).otherwise(F.col("sign")).cast("long").alias("amount_rows"),
+        F.coalesce(F.when(F.col("sign") > 0, F.col("mrr")).otherwise(-F.col("mrr")), F.lit(0)).cast("decimal(28,2)").alias("total"),
     )
-    deltas["event_month"] = [None if pd.isna(m) else str(m) for m in deltas["event_month"]]
-    yield deltas.groupby("event_month", dropna=False, as_index=False).sum()
-
-
-def _fold(totals_dir: str):
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        step = deltas.groupBy("event_month").agg(
-            F.sum("d_rows").alias("d_rows"),
-            F.sum("d_amount_rows").alias("d_amount_rows"),
-            F.sum("d_cents").alias("d_cents"),
-        )
-        prev = before(deltas, totals_dir, batch_id)
-        if prev is None:
-            merged = step.select(
-                "event_month",
-                F.col("d_rows").alias("rows"),
-                F.col("d_amount_rows").alias("amount_rows"),
-                F.col("d_cents").alias("cents"),
-            )
+
+
+def _merge_into(result_dir: str, recordings_dir: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = current_rows(batch).persist()
+        stored = read_if_written(spark, recordings_dir) if batch_id else None
+        if stored is None:
+            stored = arrived.limit(0)
         else:
-            j = prev.join(step, prev["event_month"].eqNullSafe(step["event_month"]), "full")
-            merged = j.select(
-                F.coalesce(prev["event_month"], step["event_month"]).alias("event_month"),
-                (F.coalesce(prev["rows"], F.lit(0)) + F.coalesce(step["d_rows"], F.lit(0))).alias("rows"),
-                (F.coalesce(prev["amount_rows"], F.lit(0)) + F.coalesce(step["d_amount_rows"], F.lit(0))).alias(
-                    "amount_rows"
-                ),
-                (F.coalesce(prev["cents"], F.lit(0)) + F.coalesce(step["d_cents"], F.lit(0))).alias("cents"),
-            )
-        write_version(merged.repartition(1), totals_dir, batch_id)
+            stored = stored.where(F.col("version") < batch_id).select("event_id", *RECORDING)
+        own = f"{recordings_dir}/version={int(batch_id)}"
+        _newer_recordings(arrived, stored).sortWithinPartitions("event_id").write.mode("overwrite").parquet(own)
+        arrived.unpersist()
 
-    return fold
+        totals = _differences(spark.read.parquet(own))
+        previous = before(batch, result_dir, batch_id)
+        if previous is not None:
+            totals = previous.unionByName(totals)
+        sums = [F.sum(c).cast(kind).alias(c) for c, kind in (("rows", "long"), ("amount_rows", "long"), ("total", "decimal(28,2)"))]
+        write_version(totals.groupBy("event_month").agg(*sums).repartition(1), result_dir, batch_id)
+
+    return merge
 
 
 def run_mrr_trend_stream(
@@ -139,47 +76,18 @@ def run_mrr_trend_stream(
     result_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
-    state_buckets: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Process every file now in ``source_dir`` and stop (available-now).
-
-    Event state is grouped into ``state_buckets`` hash buckets of event_id so
-    that Python handles one bucket, not one event, per call; a bucket's events
-    are merged with vectorised array operations.  More buckets mean smaller
-    state rewrites per batch, fewer mean fewer calls; the default is four per
-    shuffle partition, so it grows with the cluster.  ``state_buckets=0``
-    keeps one state entry per event: each batch then touches only its own
-    events (work proportional to the batch, not to the state) at the price
-    of one Python call per event, which suits very large logs on many cores.
-    The bucket count is fixed by the first run of a checkpoint.
-    """
-    if state_buckets is None:
-        state_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = (
-        F.col("event_id") if state_buckets == 0 else F.pmod(F.xxhash64("event_id"), F.lit(state_buckets))
-    )
+    """Process every file now in ``source_dir`` and stop (available-now), or keep
+    running with a ``trigger``."""
     events = (
         spark.readStream.schema(schemas.REVENUE_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
-        .select(
-            bucket.alias("bucket"),
-            "event_id",
-            "event_month",
-            F.unix_micros("recorded_at").alias("recorded_us"),
-            (F.col("mrr") * 100).cast("long").alias("cents"),
-        )
-    )
-    deltas = events.groupBy("bucket").applyInPandasWithState(
-        _apply_recordings, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        .select("event_id", *RECORDING)
     )
-    query = start(
-        deltas.writeStream.foreachBatch(_fold(result_dir)),
-        checkpoint_dir,
-        trigger,
-    )
-    return query
+    merge = _merge_into(result_dir, f"{checkpoint_dir.rstrip('/')}/recordings")
+    return start(events.writeStream.foreachBatch(merge), checkpoint_dir, trigger)
 
 
 def mrr_trend_result(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -188,11 +96,8 @@ def mrr_trend_result(spark: SparkSession, result_dir: str) -> DataFrame:
     totals = latest(spark, result_dir)
     if totals is None:
         return spark.createDataFrame([], "event_month string, total_mrr decimal(28,2)")
-    total = F.when(
-        F.col("amount_rows") > 0, (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)")
-    )
     return (
         totals.where(F.col("rows") > 0)
-        .select("event_month", total.alias("total_mrr"))
+        .select("event_month", F.when(F.col("amount_rows") > 0, F.col("total")).alias("total_mrr"))
         .orderBy(F.asc_nulls_first("event_month"))
     )

@@ -22,7 +22,8 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/run={_run(df)}/version={int(batch_id)}")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table in ``path``; None when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -33,7 +34,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The highest version of the run that wrote last; None when there is none."""
-    runs = _read(spark, root)
+    runs = read_if_written(spark, root)
     if runs is None:
         return None
     top = runs.groupBy("run").agg(F.max("_metadata.file_modification_time").alias("at"), F.max("version").alias("version"))
@@ -44,7 +45,7 @@ def latest(spark: SparkSession, root: str) -> DataFrame | None:
 def before(batch: DataFrame, root: str, batch_id: int) -> DataFrame | None:
     """What the micro-batch before ``batch`` wrote in the same run; None for the
     first.  Executed micro-batches have consecutive ids."""
-    return _read(batch.sparkSession, f"{root.rstrip('/')}/run={_run(batch)}/version={int(batch_id) - 1}") if batch_id else None
+    return read_if_written(batch.sparkSession, f"{root.rstrip('/')}/run={_run(batch)}/version={int(batch_id) - 1}") if batch_id else None
 
 
 def run_to_end(query) -> None:

@@ -46,7 +46,7 @@ def test_mrr_trend_stream_survives_restart(spark, data_root, scratch):
     _, landing, result, ck = _dirs(scratch, "mrr")
     for land in _land(events, "recorded_at", landing, 6):
         land()
-        revenue_trend.run_mrr_trend_stream(spark, landing, result, ck, state_buckets=7)
+        revenue_trend.run_mrr_trend_stream(spark, landing, result, ck)
     expected = revenue.mrr_trend(revenue.current_rows(events))
     _same(expected, revenue_trend.mrr_trend_result(spark, result))
 
@@ -109,13 +109,26 @@ def test_event_upsert_stream_survives_restart(spark, small_dir, scratch):
     _same(revenue.current_rows(events), table.current())
 
 
-def test_mrr_stream_with_one_state_entry_per_event(spark, small_dir, scratch):
-    events = tables.revenue_events(spark, small_dir)
-    _, landing, result, ck = _dirs(scratch, "mrr-per-event")
-    for land in _land(events, "recorded_at", landing, 4):
-        land()
-        revenue_trend.run_mrr_trend_stream(spark, landing, result, ck, files_per_batch=2, state_buckets=0)
-    _same(revenue.mrr_trend(revenue.current_rows(events)), revenue_trend.mrr_trend_result(spark, result))
+def test_mrr_stream_takes_corrections_and_ignores_older_recordings(spark, scratch):
+    _, landing, result, ck = _dirs(scratch, "mrr-corrections")
+    # Made-up events: id, month, amount, day of recording; one list per batch.
+    batches = [
+        [(1, "2024-01", 10, 2), (2, "2024-01", 5, 2), (3, None, None, 2), (None, "2024-02", 1, 2)],
+        [(1, "2024-02", 12, 3), (2, "2024-01", 99, 1), (3, None, None, 2)],
+        [(2, "2024-03", None, 4), (1, "2024-01", 10, 2), (None, "2024-02", 2, 5)],
+    ]
+    expected = [
+        {"2024-01": 15, None: None, "2024-02": 1},
+        {"2024-01": 5, None: None, "2024-02": 13},
+        {"2024-03": None, None: None, "2024-02": 14},
+    ]
+    for rows, totals in zip(batches, expected):
+        made = spark.createDataFrame(rows, "event_id long, event_month string, mrr int, day int")
+        made.selectExpr(
+            "event_id", "1L as customer_id", "event_month", "'new' as event_type", "cast(mrr as decimal(18,2)) as mrr", "timestamp_seconds(day * 86400) as recorded_at"
+        ).coalesce(1).write.mode("append").parquet(landing)
+        revenue_trend.run_mrr_trend_stream(spark, landing, result, ck)
+        assert {r["event_month"]: r["total_mrr"] for r in revenue_trend.mrr_trend_result(spark, result).collect()} == totals
 
 
 def test_ticket_stream_keeps_running_with_a_processing_time_trigger(spark, small_dir, scratch):
