@@ -79,24 +79,30 @@ def _set_ids(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _parities(keys: np.ndarray, doc: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A bitmap per text in which every shingle flips one bit, and the number of
     its words, a power of two that grows with the set.  Two sets differ in at
-    least as many shingles as their bitmaps in bits."""
+    least as many shingles as their bitmaps in bits.  A shingle's place within a
+    word is the same in all sizes, so the halves of a bitmap fold into the bitmap
+    of half the size."""
     sizes = 1 << np.ceil(np.log2(np.maximum(1, counts / PER_WORD))).astype(np.int64)
-    bit = (mix(keys) % (sizes[doc] * 64).astype(np.uint64)).astype(np.int64)
+    digests = mix(keys)
+    word = (digests // np.uint64(64) % sizes[doc].astype(np.uint64)).astype(np.int64)
     bits = np.zeros(int(sizes.sum()), np.uint64)
-    np.bitwise_xor.at(bits, (np.cumsum(sizes) - sizes)[doc] + (bit % sizes[doc]), np.uint64(1) << (bit // sizes[doc]).astype(np.uint64))
+    np.bitwise_xor.at(bits, (np.cumsum(sizes) - sizes)[doc] + word, np.uint64(1) << digests % np.uint64(64))
     return bits.view(np.int64), sizes
 
 
 def _differing_bits(one: Column, other: Column) -> Column:
-    """In how many bits bitmaps differ; the longer is folded to the other's size,
-    which is at most half as long for sets of similar size."""
+    """In how many bits bitmaps differ at least; the longer is folded to the
+    other's size.  0 if that takes more than one fold, as only sets of very
+    different sizes need."""
     exclusive = lambda a, b: a.bitwiseXOR(b)
 
     def folded(bits: Column, size: Column) -> Column:
         half = F.greatest(F.lit(1), F.floor(F.size(bits) / 2).cast("int"))
         return F.when(F.size(bits) > size, F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), exclusive)).otherwise(bits)
 
-    return F.aggregate(F.zip_with(folded(one, F.size(other)), folded(other, F.size(one)), exclusive), F.lit(0), lambda n, x: n + F.coalesce(F.bit_count(x), F.lit(0)))
+    differ = F.aggregate(F.zip_with(folded(one, F.size(other)), folded(other, F.size(one)), exclusive), F.lit(0), lambda n, x: n + F.bit_count(x))
+    far = F.greatest(F.size(one), F.size(other)) > 2 * F.least(F.size(one), F.size(other))
+    return F.when(far, F.lit(0)).otherwise(differ)
 
 
 def _with_sets(docs: DataFrame, like: Similar, classes: np.ndarray) -> DataFrame:

@@ -82,6 +82,14 @@ def test_similar_groups(docs, rows):
     assert kept.count() == len(some) + sum(not x for _, x in sets)
 
 
+def test_near_copies_of_sizes_around_powers_of_two(spark):
+    # Made-up texts of 32, 64, 128 and 256 shingles, each with a near copy of one more.
+    pairs = [[f"{n}-{copy}-{i}" for i in range(n + 2)] for n in (32, 64, 128, 256) for copy in range(5)]
+    texts = [" ".join(text) for own in pairs for text in (own, [*own, "more"])]
+    got = group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), Similar(size=3, percent=80)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_leaks_are_found_and_cut(spark, docs, rows):
     items = spark.createDataFrame([(1, "W10, w11 w12 w13 w14"), (2, "no id"), (3, None), (4, "")], "item_id long, text string")
     found = {r["doc_id"]: [(s["since"], s["until"]) for s in r["leaks"]] for r in find_leaks(docs, items, window=4).collect()}
