@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.rows import TEXT_KEY, join_by_row, with_text_key
+from churnwise.llm.rows import TEXT_KEY, broadcast_if_small, join_by_row, with_text_key
 from churnwise.session import materialize
 
 #: Characters that don't count at either end of a line.
@@ -151,13 +151,18 @@ class LineStore:
         """Forget documents that were added before."""
         return self._changed(docs, -1)
 
+    def exchange(self, old: DataFrame, new: DataFrame) -> LineStore:
+        """Forget ``old`` documents and add ``new`` ones in one pass."""
+        by = lambda docs, n: docs.select("text", F.lit(n).alias("by"))
+        return self._changed(by(old, -1).unionByName(by(new, 1)), F.col("by"))
+
     def _distinct_keys(self, docs: DataFrame) -> Column:
         whole = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), _UPPER, _LOWER)
         lines = F.transform(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
         counted = F.array_distinct(F.filter(lines, lambda line: F.length(line) >= max(1, self.least_chars)))
         return F.transform(counted, lambda line: F.unhex(F.md5(line)))
 
-    def _changed(self, docs: DataFrame, by: int) -> LineStore:
+    def _changed(self, docs: DataFrame, by: int | Column) -> LineStore:
         counted = docs.select(F.explode(self._distinct_keys(docs)).alias("key"), F.lit(by).cast("long").alias("n"), F.lit(0).cast("long").alias("was"))
         known = self.references.select("key", F.col("n_docs").alias("n"), F.col("n_docs").alias("was"))
         summed = known.unionByName(counted).groupBy("key").agg(F.sum("n").alias("n_docs"), F.sum("was").alias("was"))
@@ -213,28 +218,38 @@ class LineStore:
         dealt = heads.unionByName(rows).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("cells").isNull())
         return dealt.mapInArrow(probe, lines.schema)
 
-    def drop_shared_lines(self, docs: DataFrame, most_dropped: float = 1.0) -> DataFrame:
+    def _shared_keys(self, docs: DataFrame, *more: Column) -> DataFrame:
+        """``doc_id``, text key, ``more`` and ``key`` of each shared line of ``docs``."""
+        keys = docs.select("doc_id", TEXT_KEY, *more, F.explode(self._distinct_keys(docs)).alias("key"))
+        shared = self.references.where(F.col("n_docs") >= self.most_docs).select("key")
+        return self._known_to_filters(keys).join(shared, "key")
+
+    def mostly_shared(self, docs: DataFrame) -> DataFrame:
+        """Those of ``docs`` of whose different lines more than half are shared."""
+        if not self.shards:
+            return docs.limit(0)
+        docs = with_text_key(docs)
+        found = self._shared_keys(docs, F.size(self._distinct_keys(docs)).alias("n_keys"))
+        found = found.groupBy("doc_id", TEXT_KEY, "n_keys").agg(F.collect_set("key").alias("shared"))
+        rows = materialize(found.where(2 * F.size("shared") > F.col("n_keys")).select("doc_id", TEXT_KEY))
+        return join_by_row(docs, broadcast_if_small(rows), how="inner")
+
+    def drop_shared_lines(self, docs: DataFrame) -> DataFrame:
         """``docs`` without the lines that too many documents of the store have.
 
         Adds ``n_lines`` (before) and ``n_dropped``.  Every occurrence of a shared
-        line goes, but a document that would lose more than ``most_dropped`` of its
-        lines keeps them all: it is a copy as a whole.  A NULL or empty text is one
-        empty line; without lines left, the text is empty.
+        line goes.  A NULL or empty text is one empty line; without lines left, the
+        text is empty.
         """
         docs = with_text_key(docs.drop("n_lines", "n_dropped"))
         lines = _lines(F.col("text"))
         if self.shards:
-            keys = docs.select("doc_id", TEXT_KEY, F.explode(self._distinct_keys(docs)).alias("key"))
-            shared = self.references.where(F.col("n_docs") >= self.most_docs).select("key")
-            found = self._known_to_filters(keys).join(shared, "key")
-            found = found.groupBy("doc_id", TEXT_KEY).agg(F.collect_set("key").alias("__shared"))
+            found = self._shared_keys(docs).groupBy("doc_id", TEXT_KEY).agg(F.collect_set("key").alias("__shared"))
             docs = join_by_row(docs, found)
             long_enough = lambda line: F.length(_same_line(line)) >= max(1, self.least_chars)
             kept = F.when(F.col("__shared").isNull(), lines).otherwise(
                 F.filter(lines, lambda line: ~(long_enough(line) & F.array_contains("__shared", _key(line))))
             )
-            if most_dropped < 1:
-                kept = F.when(F.size(kept) < (1 - most_dropped) * F.size(lines), lines).otherwise(kept)
         else:
             docs, kept = docs.drop(TEXT_KEY).withColumn("__shared", F.lit(None)), lines
         return (

@@ -15,7 +15,10 @@ from churnwise.llm.line_dedup import LineStore
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.ngram_join import Similar, keep_one_of_each
 from churnwise.llm.quality_rules import keep_good_documents
-from churnwise.session import run_dir
+from churnwise.session import materialize, run_dir
+
+#: What counts as near copies.
+NEAR_COPIES = Similar(size=5, percent=80)
 
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -31,15 +34,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that 10 or more documents have.  Documents made mostly of such
-    lines are copies of each other and are left to the next stage."""
+    """Drop lines that 10 or more documents have.  Near copies made mostly of such
+    lines count as one document, or a text with many copies would be lost."""
     store = LineStore.empty(spark, most_docs=10).add(docs)
-    return _measured(store.drop_shared_lines(docs, most_dropped=0.5), docs.columns)
+    mostly = materialize(store.mostly_shared(docs.select("doc_id", "text")))
+    if not mostly.isEmpty():
+        store = store.exchange(mostly, keep_one_of_each(mostly, NEAR_COPIES))
+    return _measured(store.drop_shared_lines(docs), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return keep_one_of_each(docs, Similar(size=5, percent=80)).select(*[f"`{c}`" for c in docs.columns])
+    return keep_one_of_each(docs, NEAR_COPIES).select(*[f"`{c}`" for c in docs.columns])
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import line_dedup
 from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
 from churnwise.llm.decontamination import find_leaks, remove_leaks
 from churnwise.llm.license_scan import scan_licenses
@@ -117,6 +118,17 @@ def test_shared_lines_come_back(spark):
     assert held.contains(keys[400:]).all() and held.contains(keys[:400]).sum() < 5
 
 
+def test_pages_of_mostly_shared_lines(spark):
+    # Made-up pages: a menu around own lines, and near copies of one article below it.
+    menu = "Home\nNews\nMail"
+    article = [" ".join(f"w{i}-{j}" for j in range(12)) for i in range(20)]
+    pages = [f"own {i} " + " ".join(f"p{i}-{j}" for j in range(20)) for i in range(12)]
+    copies = ["\n".join([*article[:i], f"changed {i}", *article[i + 1 :]]) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(f"{menu}\n{text}" for text in pages + copies)), "doc_id long, text string")
+    got = [r["text"] for r in line_dedup(spark, docs, "").orderBy("doc_id").collect()]
+    assert got == pages + copies
+
+
 def test_quality_rules(spark, docs):
     prose = "\n".join(" ".join(f"w{i * j + 7 * i}" for j in range(2, 12)) + "." for i in range(12))
     made = spark.createDataFrame([(1, prose), (2, prose.replace(" ", " $$ ")), (3, "spam " * 90), (4, None), (5, prose + "\nHome | News | About | Mail")], "doc_id long, text string")
