@@ -3,6 +3,7 @@
     python -m churnwise logistic --customers PATH --out DIR
     python -m churnwise forest   --customers PATH --out DIR
     python -m churnwise report   --data DIR --out DIR
+    python -m churnwise report   [--namespace saas_analytics] --out DIR
     python -m churnwise workbook --data DIR --out DIR
     python -m churnwise validate --data DIR --out DIR
     python -m churnwise catalog  --customers CSV --revenue-events CSV --support-tickets CSV \
@@ -27,7 +28,7 @@ from churnwise.plans.models import ChurnModels, models_for
 from churnwise.session import run_dir
 from churnwise import schemas
 from churnwise.sources import csv_io, month_store, tables
-from churnwise.sources.catalog import NAMESPACE, load_catalog, save_table, use_namespace
+from churnwise.sources.catalog import NAMESPACE, catalog_tables, load_catalog, save_table, use_namespace
 from churnwise.sources.tables import read_export
 
 
@@ -213,19 +214,23 @@ def run_report(spark: SparkSession, c: DataFrame, r: DataFrame, t: DataFrame, ou
     return _write_steps(spark, report_steps(c, r, t), out_dir, "report")
 
 
+def run_catalog_report(spark: SparkSession, out_dir: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Run the analysis script over the tables stored in ``namespace``."""
+    stored = catalog_tables(spark, namespace)
+    return run_report(spark, stored["customers"], stored["revenue_events"], stored["support_tickets"], out_dir)
+
+
 def sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the ``saas_analytics`` namespace and run the analysis script over its
-    tables; those it lacks are stored there first."""
+    """Store the tables in a catalog namespace of this run and run the analysis
+    script over them; tables of other namespaces are neither read nor replaced."""
     out = run_dir(spark, "sql-report")
+    namespace = f"{NAMESPACE}_{out.rsplit('-', 1)[1]}"
     previous = spark.catalog.currentDatabase()
-    use_namespace(spark, NAMESPACE)
+    use_namespace(spark, namespace)
     try:
-        for name in ("customers", "revenue_events", "support_tickets"):
-            if spark.catalog.tableExists(f"{NAMESPACE}.{name}"):
-                continue  # the report reads stored tables and never replaces them
+        for name in schemas.TABLES:
             save_table(tables.read_table(spark, data_dir, name), name, f"{out}/tables/{name}")
-        c, r, t = (spark.table(n) for n in ("customers", "revenue_events", "support_tickets"))
-        return run_report(spark, c, r, t, f"{out}/reports")
+        return run_catalog_report(spark, f"{out}/reports", namespace)
     finally:
         spark.catalog.setCurrentDatabase(previous)
 
@@ -262,7 +267,7 @@ def main(argv=None) -> None:
     parser.add_argument("--customers", help="customers export (Parquet or CSV)")
     parser.add_argument("--revenue-events", help="revenue_events CSV export (catalog job)")
     parser.add_argument("--support-tickets", help="support_tickets CSV export (catalog job)")
-    parser.add_argument("--namespace", default=NAMESPACE, help="catalog namespace (catalog job)")
+    parser.add_argument("--namespace", default=NAMESPACE, help="catalog namespace (catalog job, and report without --data)")
     parser.add_argument("--data", help="folder with the three Parquet tables")
     parser.add_argument("--out", required=True, help="output folder")
     args = parser.parse_args(argv)
@@ -293,6 +298,9 @@ def main(argv=None) -> None:
             write_forest_outputs(m, args.out)
             evaluation.classification_metrics(m.forest_test_predictions).select("accuracy").show()
         return
+    if args.job == "report" and not args.data:
+        run_catalog_report(spark, args.out, args.namespace).show(truncate=False)
+        return
     c, r, t = tables.customers(spark, args.data), tables.revenue_events(spark, args.data), tables.support_tickets(spark, args.data)
     if args.job == "report":
         run_report(spark, c, r, t, args.out).show(truncate=False)

@@ -42,6 +42,14 @@ def test_report_workbook_and_validation_jobs(spark, small_dir, scratch):
     assert clean.groupBy("event_id").count().where("count > 1").count() == 0
 
 
+def test_report_covers_the_tables_it_is_given(spark, small_dir, mid_dir, scratch):
+    sizes = lambda report: {r["report"]: r["row_count"] for r in report.collect()}
+    for data_dir in (small_dir, mid_dir):
+        given = [read(spark, data_dir) for read in (tables.customers, tables.revenue_events, tables.support_tickets)]
+        expected = sizes(jobs.run_report(spark, *given, os.path.join(scratch, f"report-{uuid.uuid4().hex}")))
+        assert sizes(jobs.sql_report_run(spark, data_dir)) == expected
+
+
 def test_export_and_store_match_reference_sql(spark, mid_dir):
     assert_same_rows(jobs.customers_csv_round_trip(spark, mid_dir), mid_dir, jobs.CUSTOMERS_CSV_ROUND_TRIP_SQL)
     assert_same_rows(jobs.revenue_events_month_store(spark, mid_dir), mid_dir, jobs.REVENUE_EVENTS_MONTH_STORE_SQL)
