@@ -27,7 +27,7 @@ BEGINNINGS = (5, 6, 7, 8, 10)
 
 #: At most this many documents of each label, and none longer than this many
 #: characters, are used for training.
-SAMPLE = 1_500
+SAMPLE = 2_500
 LONGEST = 100_000
 
 #: Likelihood ratio (twice its logarithm) from which a feature tells toxic texts.

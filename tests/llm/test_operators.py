@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import line_dedup
+from churnwise.llm import toxicity
 from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
 from churnwise.llm.decontamination import find_leaks, remove_leaks
 from churnwise.llm.license_scan import scan_licenses
@@ -187,6 +188,12 @@ def test_toxic_words(spark, docs):
     assert tag_toxic(docs, tagger).where("toxic_score between 0 and 1").count() == docs.count()
 
 
+def test_training_takes_2500_of_each_label(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_tagger", lambda texts, toxic, **_: toxic)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"), (F.col("id") % 2).alias("toxic"))
+    assert Counter(toxicity.train_tagger(docs, docs, F.lit(True))) == {0: 2500, 1: 2500}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for result in (drop_repeated_passages(none), group_similar(none), LineStore.empty(spark).add(none).drop_shared_lines(none), clean_lines(none), scan_licenses(none), mix_sources(none.withColumn("source", F.lit("a")))):
