@@ -218,7 +218,7 @@ class LineStore:
         dealt = heads.unionByName(rows).repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("cells").isNull())
         return dealt.mapInArrow(probe, lines.schema)
 
-    def _shared_keys(self, docs: DataFrame, *more: Column) -> DataFrame:
+    def _shared_keys(self, docs: DataFrame, *more: str) -> DataFrame:
         """``doc_id``, text key, ``more`` and ``key`` of each shared line of ``docs``."""
         keys = docs.select("doc_id", TEXT_KEY, *more, F.explode(self._distinct_keys(docs)).alias("key"))
         shared = self.references.where(F.col("n_docs") >= self.most_docs).select("key")
@@ -229,7 +229,8 @@ class LineStore:
         if not self.shards:
             return docs.limit(0)
         docs = with_text_key(docs)
-        found = self._shared_keys(docs, F.size(self._distinct_keys(docs)).alias("n_keys"))
+        # Counted before the lines are exploded: once per text, not once per line.
+        found = self._shared_keys(docs.withColumn("n_keys", F.size(self._distinct_keys(docs))), "n_keys")
         found = found.groupBy("doc_id", TEXT_KEY, "n_keys").agg(F.collect_set("key").alias("shared"))
         rows = materialize(found.where(2 * F.size("shared") > F.col("n_keys")).select("doc_id", TEXT_KEY))
         return join_by_row(docs, broadcast_if_small(rows), how="inner")

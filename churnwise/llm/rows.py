@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 TEXT_KEY = "__text_key"
 
@@ -24,21 +25,21 @@ def with_columns_from_text(docs: DataFrame, fields: list[T.StructField], compute
     """Every row of ``docs`` with the columns ``compute`` makes from its text.
 
     ``compute`` takes an Arrow array of texts and returns one list or array per
-    field.  A computed column replaces an input column of the same name.
+    field, which gets the field's declared type, so that batches without any
+    value look like all others.  A computed column replaces an input column of
+    the same name.
     """
     made = {f.name for f in fields}
     kept = [f for f in docs.schema.fields if f.name not in made]
     texts = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col("text").cast("string").alias("__text"))
     schema = T.StructType(kept + fields)
+    types = [to_arrow_type(f.dataType) for f in fields]
 
     def run(batches):
         for batch in batches:
             *columns, text = batch.columns
-            results = compute(text)
-            yield pa.RecordBatch.from_arrays(
-                [*columns, *[pa.array(r) if not isinstance(r, pa.Array) else r for r in results]],
-                names=[f.name for f in schema.fields],
-            )
+            made = [r.cast(t) if isinstance(r, pa.Array) else pa.array(r, t) for r, t in zip(compute(text), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns, *made], names=[f.name for f in schema.fields])
 
     return texts.mapInArrow(run, schema)
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -130,6 +131,39 @@ def test_pages_of_mostly_shared_lines(spark):
     assert got == pages + copies
 
 
+def test_results_keep_their_types_in_small_batches(spark, docs, rows):
+    # Some batches have leaks, toxic words or failing lines, others have none.
+    items = spark.createDataFrame([(1, "w10 w11 w12 w13 w14")], "item_id long, text string")
+    tagger = fit_tagger(["fine words here", "fine Zounderkite here"] * 20, [0, 1] * 20)  # made up for the test
+    several = docs.coalesce(1)
+    runs = [
+        lambda: find_leaks(several, items, window=4).select("doc_id", "text", "leaks", "leaked_items"),
+        lambda: clean_lines(several),
+        lambda: tag_toxic(several, tagger).select("doc_id", "text", "toxic_spans"),
+        lambda: drop_repeated_passages(several, 6),
+        lambda: group_similar(several, Similar(size=3, percent=80)).select("doc_id", "n_shingles", "component_id"),
+    ]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    whole = [sorted(map(key, run().collect())) for run in runs]
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5")
+    try:
+        for run, expected in zip(runs, whole):
+            run().write.format("noop").mode("overwrite").save()
+            assert sorted(map(key, run().collect())) == expected
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_lines_of_long_texts_are_counted_once(spark):
+    long = "\n".join(f"own line {i}" for i in range(6000))
+    docs = spark.createDataFrame([(i, "menu\nhome") for i in range(3)] + [(3, long + "\nmenu")], "doc_id long, text string")
+    store = LineStore.empty(spark, most_docs=3).add(docs)
+    began = time.monotonic()
+    assert sorted(r["doc_id"] for r in store.mostly_shared(docs).collect()) == [0, 1, 2]
+    assert time.monotonic() - began < 30  # with one count per line this takes minutes
+
+
 def test_quality_rules(spark, docs):
     prose = "\n".join(" ".join(f"w{i * j + 7 * i}" for j in range(2, 12)) + "." for i in range(12))
     made = spark.createDataFrame([(1, prose), (2, prose.replace(" ", " $$ ")), (3, "spam " * 90), (4, None), (5, prose + "\nHome | News | About | Mail")], "doc_id long, text string")
