@@ -12,7 +12,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.operators.features import LABEL
+from churnwise.functions.ranking import global_rank
+from churnwise.operators.features import KEY, LABEL
 
 CELLS = [(0, 0, "TN"), (0, 1, "FP"), (1, 0, "FN"), (1, 1, "TP")]
 
@@ -119,3 +120,27 @@ def feature_importance(coefficients: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("abs_impact"))
     )
+
+
+def gains_table(pred: DataFrame, groups: int = 10, label: str = LABEL, score: str = "probability") -> DataFrame:
+    """What contacting the riskiest customers first would catch, per decile.
+
+    Decile 1 holds the highest scores, ties in order of the key.  ``captured`` is
+    the share of all churners in this or a riskier decile, NULL without churners.
+    Only the ten rows of deciles are summed up in order.
+    """
+    ranked = global_rank(pred, F.desc(score), F.asc(KEY))
+    total = ranked.agg(F.count("*")).scalar()
+    deciles = ranked.groupBy(F.ceil(F.col("rank") * groups / total).cast("int").alias("decile")).agg(
+        F.count("*").alias("customers"), F.count_if(F.col(label) == 1).alias("churners"), F.avg(score).alias("mean_probability")
+    )
+    so_far = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    captured = F.try_divide(F.sum("churners").over(so_far), F.sum("churners").over(Window.partitionBy()))
+    return deciles.withColumn("captured", captured).orderBy("decile")
+
+
+def holdout_accuracy(pred: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
+    """How many held-out customers are classified correctly; the share is NULL
+    without any."""
+    counts = pred.agg(F.count("*").alias("test_rows"), F.count_if(F.col(prediction) == F.col(label)).alias("correct_rows"))
+    return counts.withColumn("accuracy", F.try_divide("correct_rows", "test_rows"))

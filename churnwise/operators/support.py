@@ -15,6 +15,7 @@ from churnwise.functions.months import (
     utc_month,
     utc_month_index,
 )
+from churnwise.functions.numeric import ratio_pct
 from churnwise.functions.text import normalised
 from churnwise.operators.revenue import PERIOD_END, PERIOD_START, month_spine
 
@@ -67,6 +68,14 @@ FROM customers c LEFT JOIN t USING (customer_id)
 WHERE c.support_tickets IS NULL OR c.support_tickets <> coalesce(t.n, 0)
 """
 
+TICKET_SLA_BREACHES_SQL = """
+WITH s AS (SELECT priority, min(target_days) AS target FROM sla_targets WHERE target_days IS NOT NULL GROUP BY 1)
+SELECT strftime(timezone('UTC', opened_at), '%Y-%m') AS month, lower(trim(category)) AS category_norm,
+       count(*) AS resolved_tickets, count(*) FILTER (WHERE days_to_resolve > target) AS breaches,
+       100.0 * breaches / resolved_tickets AS breach_pct
+FROM support_tickets t JOIN s USING (priority) WHERE days_to_resolve IS NOT NULL GROUP BY 1, 2
+"""
+
 
 def tickets_by_category(support_tickets: DataFrame) -> DataFrame:
     """Ticket rows per stored category value; NULL is its own group."""
@@ -201,3 +210,20 @@ def support_ticket_reconciliation(
         actual_n.alias("actual_tickets"),
         (actual_n - F.col("support_tickets")).cast("bigint").alias("difference"),
     )
+
+
+def ticket_sla_breaches(support_tickets: DataFrame, sla_targets: DataFrame) -> DataFrame:
+    """Resolved tickets per UTC month and normalised category, and how many took
+    longer than the target of their priority.
+
+    A priority listed several times counts once, with its strictest target.  Open
+    tickets and those of priorities without a target are left out.  The planner
+    broadcasts the targets by their size.
+    """
+    targets = sla_targets.where("target_days is not null").groupBy("priority").agg(F.min("target_days").alias("target"))
+    resolved = support_tickets.where("days_to_resolve is not null").join(targets, "priority")
+    late = F.count_if(F.col("days_to_resolve") > F.col("target"))
+    counts = resolved.groupBy(utc_month("opened_at").alias("month"), normalised("category").alias("category_norm")).agg(
+        F.count("*").alias("resolved_tickets"), late.alias("breaches")
+    )
+    return counts.withColumn("breach_pct", ratio_pct("breaches", "resolved_tickets"))

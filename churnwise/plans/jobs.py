@@ -4,6 +4,8 @@
     python -m churnwise forest   --customers PATH --out DIR
     python -m churnwise report   --data DIR --out DIR
     python -m churnwise report   [--namespace saas_analytics] --out DIR
+    python -m churnwise catalog-report [--namespace saas_analytics] --results NAMESPACE
+    python -m churnwise backtest --data DIR --out DIR
     python -m churnwise workbook --data DIR --out DIR
     python -m churnwise validate --data DIR --out DIR
     python -m churnwise catalog  --customers CSV --revenue-events CSV --support-tickets CSV \
@@ -23,9 +25,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import churn, cohorts, evaluation, revenue, scoring, support, validation
+from churnwise.operators import churn, cohorts, evaluation, logistic, panel, revenue, scoring, support, validation
+from churnwise.plans import reports
 from churnwise.plans.models import ChurnModels, models_for
-from churnwise.session import run_dir
+from churnwise.session import materialize, run_dir
 from churnwise import schemas
 from churnwise.sources import csv_io, month_store, tables
 from churnwise.sources.catalog import NAMESPACE, catalog_tables, load_catalog, save_table, use_namespace
@@ -85,6 +88,47 @@ def forest_risk_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_forest_outputs(models_for(spark, data_dir), run_dir(spark, "forest-risk"))
 
 
+# Backtest: a model of past months, tested on later ones.
+
+#: Last snapshot trained on, and first one tested: the outcome of every training
+#: row, three months later, was known by then.
+TRAINED_UNTIL = "2023-06-01"
+TESTED_FROM = "2023-09-01"
+
+
+def run_backtest_job(churn_panel: DataFrame, out_dir: str, trained_until: str = TRAINED_UNTIL, tested_from: str = TESTED_FROM) -> DataFrame:
+    """Fit the logistic churn model on early months of a panel (see
+    ``operators.panel``) and rank the customers of each later month with it.
+
+    Writes ``model/``, the scaling and the model as one pipeline, and ``scores/``,
+    every tested row with its churn probability as CSV with a header.  Returns
+    ``snapshot_date``, ``customers``, ``churners`` and ``auc``.  If the training
+    months lack a class there is no model: ``auc`` and all scores are NULL.
+    """
+    out = out_dir.rstrip("/")
+    label = panel.PANEL_LABEL
+    rows = materialize(panel.panel_model_rows(churn_panel))
+    train, test = rows.where(F.col("snapshot_date") <= trained_until), rows.where(F.col("snapshot_date") >= tested_from)
+    if train.select(label).distinct().count() == 2:
+        fit = logistic.fit_logistic(train, panel.PANEL_INPUTS, label)
+        fit.model.write().overwrite().save(f"{out}/model")
+        scored = logistic.churn_probability(fit.model, test)
+    else:
+        scored = test.withColumn("probability", F.lit(None).cast("double"))
+    scored = materialize(scored.select("snapshot_date", "customer_id", label, "probability"))
+    csv_io.write_csv(scored, f"{out}/scores")
+    counts = scored.groupBy("snapshot_date").agg(F.count("*").alias("customers"), F.count_if(F.col(label) == 1).alias("churners"), F.count("probability").alias("scored"))
+    months = counts.orderBy("snapshot_date").collect()  # one row per tested month
+    ranked = lambda m: evaluation.auc_value(scored.where(F.col("snapshot_date") == m["snapshot_date"]), label) if m["scored"] else None
+    result = [(m["snapshot_date"], m["customers"], m["churners"], ranked(m)) for m in months]
+    return scored.sparkSession.createDataFrame(result, "snapshot_date date, customers bigint, churners bigint, auc double")
+
+
+def churn_backtest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the churn model on a panel of the four tables, into a fresh run folder."""
+    return run_backtest_job(reports.monthly_churn_panel(spark, data_dir), run_dir(spark, "churn-backtest"))
+
+
 # Exports and stores.
 
 # Reference SQL (DuckDB dialect) of the two exact results, used by the tests.
@@ -220,9 +264,28 @@ def run_catalog_report(spark: SparkSession, out_dir: str, namespace: str = NAMES
     return run_report(spark, stored["customers"], stored["revenue_events"], stored["support_tickets"], out_dir)
 
 
+def run_stored_report(spark: SparkSession, results: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Run the analysis script over the tables of ``namespace`` and store each
+    result as a table of the ``results`` namespace, replacing an earlier one.
+
+    The input tables are only read.  If one is missing, an error names it before
+    anything is stored.  Returns ``report``, ``position`` and ``row_count``.
+    """
+    if results == namespace:
+        raise ValueError(f"results would be stored among the input tables of {namespace}")
+    stored = catalog_tables(spark, namespace)
+    steps = report_steps(stored["customers"], stored["revenue_events"], stored["support_tickets"])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {results}")
+    with ThreadPoolExecutor(max_workers=4) as pool:  # independent small jobs, run side by side
+        list(pool.map(lambda step: save_table(step[1], f"{results}.{step[0]}"), steps))
+    rows = [(name, at, spark.table(f"{results}.{name}").count()) for at, (name, _) in enumerate(steps, 1)]
+    return spark.createDataFrame(rows, "report string, position int, row_count bigint")
+
+
 def sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tables in a catalog namespace of this run and run the analysis
-    script over them; tables of other namespaces are neither read nor replaced."""
+    """Store the tables in a catalog namespace of this run, run the analysis script
+    over them and drop the namespace; other namespaces are neither read nor
+    replaced.  The result is read from the written reports."""
     out = run_dir(spark, "sql-report")
     namespace = f"{NAMESPACE}_{out.rsplit('-', 1)[1]}"
     previous = spark.catalog.currentDatabase()
@@ -233,6 +296,7 @@ def sql_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return run_catalog_report(spark, f"{out}/reports", namespace)
     finally:
         spark.catalog.setCurrentDatabase(previous)
+        spark.sql(f"DROP DATABASE {namespace} CASCADE")
 
 
 def workbook_sheets(m: ChurnModels, c: DataFrame, r: DataFrame, t: DataFrame) -> list:
@@ -263,14 +327,18 @@ def executive_workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def main(argv=None) -> None:
     """Command-line entry point of the jobs."""
     parser = argparse.ArgumentParser(prog="churnwise", description="Run a churn analytics job.")
-    parser.add_argument("job", choices=["logistic", "forest", "report", "workbook", "validate", "catalog"])
+    parser.add_argument("job", choices=["logistic", "forest", "backtest", "report", "catalog-report", "workbook", "validate", "catalog"])
     parser.add_argument("--customers", help="customers export (Parquet or CSV)")
     parser.add_argument("--revenue-events", help="revenue_events CSV export (catalog job)")
     parser.add_argument("--support-tickets", help="support_tickets CSV export (catalog job)")
-    parser.add_argument("--namespace", default=NAMESPACE, help="catalog namespace (catalog job, and report without --data)")
-    parser.add_argument("--data", help="folder with the three Parquet tables")
-    parser.add_argument("--out", required=True, help="output folder")
+    parser.add_argument("--namespace", default=NAMESPACE, help="catalog namespace (catalog jobs, and report without --data)")
+    parser.add_argument("--results", help="catalog namespace for the results (catalog-report job)")
+    parser.add_argument("--data", help="folder with the Parquet tables")
+    parser.add_argument("--out", help="output folder")
     args = parser.parse_args(argv)
+    needed = "results" if args.job == "catalog-report" else "out"
+    if not getattr(args, needed):
+        parser.error(f"the {args.job} job needs --{needed}")
     spark = (
         SparkSession.builder.appName(f"churnwise-{args.job}")
         # Runtime re-planning: coalesce small shuffles, split skewed join
@@ -301,6 +369,12 @@ def main(argv=None) -> None:
     if args.job == "report" and not args.data:
         run_catalog_report(spark, args.out, args.namespace).show(truncate=False)
         return
+    if args.job == "catalog-report":
+        run_stored_report(spark, args.results, args.namespace).show(truncate=False)
+        return
+    if args.job == "backtest":
+        run_backtest_job(reports.monthly_churn_panel(spark, args.data), args.out).show()
+        return
     c, r, t = tables.customers(spark, args.data), tables.revenue_events(spark, args.data), tables.support_tickets(spark, args.data)
     if args.job == "report":
         run_report(spark, c, r, t, args.out).show(truncate=False)

@@ -212,6 +212,11 @@ def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_performance(models_for(spark, data_dir).test_predictions)
 
 
+def churn_gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out churners caught by contacting the riskiest deciles."""
+    return evaluation.gains_table(models_for(spark, data_dir).test_predictions)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inputs ranked by the size of their standardised coefficient."""
     return evaluation.feature_importance(models_for(spark, data_dir).coefficients)
@@ -237,6 +242,11 @@ def forest_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return models_for(spark, data_dir).forest_test_predictions
 
 
+def forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out customers that the forest classifies correctly."""
+    return evaluation.holdout_accuracy(models_for(spark, data_dir).forest_test_predictions)
+
+
 def forest_active_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest churn probability of every active eligible customer."""
     return models_for(spark, data_dir).forest_active.select(KEY, "billing_cycle_encoded", "churn_probability")

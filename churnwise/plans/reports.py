@@ -1,7 +1,8 @@
 """The analysis reports, each as ``report(spark, data_dir) -> DataFrame``.
 
-``data_dir`` is a folder holding ``customers.parquet``,
-``revenue_events.parquet`` and ``support_tickets.parquet``.  Every function
+``data_dir`` is a folder holding ``customers.parquet``, ``revenue_events.parquet``
+and ``support_tickets.parquet``, and for some reports ``subscriptions.parquet`` or
+``sla_targets.parquet``.  Every function
 only builds a plan; nothing runs until the caller collects or writes it.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import churn, cohorts, retention, revenue, support, survival, validation
+from churnwise.operators import churn, cohorts, drivers, panel, retention, revenue, subscriptions, support, survival, validation
 from churnwise.sources import tables
 
 
@@ -25,6 +26,10 @@ def _t(spark, d):
     return tables.support_tickets(spark, d)
 
 
+def _s(spark, d):
+    return tables.subscriptions(spark, d)
+
+
 # Sanity checks and the eight analyses of the SQL report.
 
 def customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,3 +272,42 @@ def churn_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rate_by_model_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate with and without each 0/1 input of the churn models."""
     return churn.churn_rate_by_model_flag(_c(spark, data_dir))
+
+
+# Subscription periods: who was really subscribed, and when they left.
+
+def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken spells of subscription per customer, with the breaks between them."""
+    return subscriptions.subscription_spells(_s(spark, data_dir))
+
+
+def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers lost and gained per month and billing cycle, with the churn rate."""
+    return subscriptions.monthly_churn_rate(_c(spark, data_dir), _s(spark, data_dir))
+
+
+def churn_flag_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose churn flag disagrees with their subscription periods."""
+    return subscriptions.churn_flag_reconciliation(_c(spark, data_dir), _s(spark, data_dir))
+
+
+def monthly_churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training row per subscribed customer and month, as known at the time."""
+    return panel.monthly_churn_panel(_c(spark, data_dir), _r(spark, data_dir), _t(spark, data_dir), _s(spark, data_dir))
+
+
+# What comes before churn, and what drives it.
+
+def ticket_subject_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often tickets of each subject come shortly before the customer leaves."""
+    return subscriptions.ticket_subject_churn(_t(spark, data_dir), _s(spark, data_dir))
+
+
+def churn_driver_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test and strength of each customer attribute's link with churn."""
+    return drivers.churn_driver_tests(_c(spark, data_dir))
+
+
+def ticket_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets resolved later than their priority's target, per month and category."""
+    return support.ticket_sla_breaches(_t(spark, data_dir), tables.sla_targets(spark, data_dir))

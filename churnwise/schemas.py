@@ -1,4 +1,4 @@
-"""Declared schemas of the three input tables.
+"""Declared schemas of the input tables.
 
 Column names and types are the contract between the exports a business hands
 over and every job in this library; readers match columns by header name and
@@ -50,6 +50,24 @@ SUPPORT_TICKETS = T.StructType(
     ]
 )
 
+SUBSCRIPTIONS = T.StructType(
+    [
+        T.StructField("subscription_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("started_on", T.DateType()),
+        T.StructField("ended_on", T.DateType()),
+    ]
+)
+
+SLA_TARGETS = T.StructType(
+    [
+        T.StructField("target_id", T.LongType()),
+        T.StructField("priority", T.StringType()),
+        T.StructField("target_days", T.DoubleType()),
+    ]
+)
+
+# The tables of the analysis script, which the catalog jobs load and report on.
 TABLES = {
     "customers": CUSTOMERS,
     "revenue_events": REVENUE_EVENTS,

@@ -71,5 +71,8 @@ def use_namespace(spark: SparkSession, namespace: str = NAMESPACE) -> None:
 
 
 def catalog_tables(spark: SparkSession, namespace: str = NAMESPACE) -> dict:
-    """The three stored tables by name."""
+    """The three stored tables by name; an error names those that are missing."""
+    missing = [f"{namespace}.{name}" for name in schemas.TABLES if not spark.catalog.tableExists(f"{namespace}.{name}")]
+    if missing:
+        raise ValueError(f"tables not found in the catalog: {', '.join(missing)}")
     return {name: spark.table(f"{namespace}.{name}") for name in schemas.TABLES}

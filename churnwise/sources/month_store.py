@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.months import valid_month
 
-PARTITION_COLUMN = "month_partition"
+PARTITION_COLUMN = "valid_month"
 
 
 def write_month_store(revenue_events: DataFrame, path: str) -> None:

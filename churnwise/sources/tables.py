@@ -1,7 +1,9 @@
-"""Load the three input tables from a folder of Parquet files.
+"""Load the input tables from a folder of Parquet files.
 
 Each table is one Parquet dataset named after it (``customers.parquet``,
-``revenue_events.parquet``, ``support_tickets.parquet``).  Columns are cast
+``revenue_events.parquet``, ``support_tickets.parquet``, and for questions about
+subscription periods and support targets ``subscriptions.parquet`` and
+``sla_targets.parquet``).  Columns are cast
 to the declared schema by name, so a file with extra columns or slightly
 different physical types still reads as the declared table.  Filters and
 projections applied later are pushed into the Parquet scan by Catalyst.
@@ -52,6 +54,14 @@ def support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "support_tickets")
 
 
+def subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform(spark.read.parquet(os.path.join(data_dir, "subscriptions.parquet")), schemas.SUBSCRIPTIONS)
+
+
+def sla_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conform(spark.read.parquet(os.path.join(data_dir, "sla_targets.parquet")), schemas.SLA_TARGETS)
+
+
 def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a table export: Parquet when the path ends in ``.parquet``,
     otherwise a CSV export read by header name with the declared schema."""

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("customers", "revenue_events", "support_tickets")
+TABLES = ("customers", "revenue_events", "support_tickets", "subscriptions", "sla_targets")
 
 
 def duck(data_dir: str):

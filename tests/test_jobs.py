@@ -3,9 +3,13 @@
 import os
 import uuid
 
+import pytest
+
 from churnwise import schemas
+from churnwise.operators import revenue
 from churnwise.plans import jobs
-from churnwise.sources import csv_io, tables
+from churnwise.sources import csv_io, month_store, tables
+from churnwise.sources.catalog import save_table
 from tests.compare import assert_same_rows
 
 
@@ -50,6 +54,44 @@ def test_report_covers_the_tables_it_is_given(spark, small_dir, mid_dir, scratch
         assert sizes(jobs.sql_report_run(spark, data_dir)) == expected
 
 
+def test_report_leaves_no_namespace_behind(spark, small_dir):
+    before = {d.name for d in spark.catalog.listDatabases()}
+    assert jobs.sql_report_run(spark, small_dir).count() == 11
+    assert {d.name for d in spark.catalog.listDatabases()} == before
+
+
+def test_stored_report(spark, small_dir, mid_dir):
+    inputs, results = f"inputs_{uuid.uuid4().hex}", f"results_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {inputs}")
+    given = {name: tables.read_table(spark, small_dir, name) for name in schemas.TABLES}
+    for name in ("customers", "support_tickets"):
+        save_table(given[name], f"{inputs}.{name}")
+    with pytest.raises(ValueError, match=f"{inputs}.revenue_events"):
+        jobs.run_stored_report(spark, results, inputs)
+    assert not spark.catalog.databaseExists(results)
+    save_table(given["revenue_events"], f"{inputs}.revenue_events")
+    with pytest.raises(ValueError, match="input tables"):
+        jobs.run_stored_report(spark, inputs, inputs)
+    for _ in range(2):  # a second run replaces the first one's tables
+        report = jobs.run_stored_report(spark, results, inputs).orderBy("position").collect()
+        assert [r["report"] for r in report] == [name for name, _ in jobs.report_steps(*given.values())]
+        for r in report:
+            assert spark.table(f"{results}.{r['report']}").count() == r["row_count"]
+    assert_same_rows(spark.table(f"{results}.mrr_trend"), small_dir, revenue.MRR_TREND_SQL)
+    for name, table in given.items():
+        assert spark.table(f"{inputs}.{name}").exceptAll(table).count() == 0
+    assert len(spark.catalog.listTables(inputs)) == 3
+
+
+def test_month_store_keeps_the_rows(spark, small_dir, scratch):
+    path = os.path.join(scratch, f"months-{uuid.uuid4().hex}")
+    events = tables.revenue_events(spark, small_dir)
+    month_store.write_month_store(events, path)
+    assert spark.read.parquet(path).columns == [*events.columns, "valid_month"]
+    stored = month_store.read_month_store(spark, path)
+    assert stored.exceptAll(events).count() == events.exceptAll(stored).count() == 0
+
+
 def test_export_and_store_match_reference_sql(spark, mid_dir):
     assert_same_rows(jobs.customers_csv_round_trip(spark, mid_dir), mid_dir, jobs.CUSTOMERS_CSV_ROUND_TRIP_SQL)
     assert_same_rows(jobs.revenue_events_month_store(spark, mid_dir), mid_dir, jobs.REVENUE_EVENTS_MONTH_STORE_SQL)

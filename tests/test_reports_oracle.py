@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from churnwise.operators import churn, cohorts, retention, revenue, support, survival, validation
+from churnwise.operators import churn, cohorts, panel, retention, revenue, subscriptions, support, survival, validation
 from churnwise.plans import reports
 from tests.compare import assert_same_rows
 
@@ -59,6 +59,12 @@ CASES = {
     "churn_rate_by_cohort": (reports.churn_rate_by_cohort, churn.CHURN_RATE_BY_COHORT_SQL),
     "churn_reason_trend": (reports.churn_reason_trend, churn.CHURN_REASON_TREND_SQL),
     "churn_rate_by_model_flag": (reports.churn_rate_by_model_flag, churn.CHURN_RATE_BY_MODEL_FLAG_SQL),
+    "subscription_spells": (reports.subscription_spells, subscriptions.SUBSCRIPTION_SPELLS_SQL),
+    "monthly_churn_rate": (reports.monthly_churn_rate, subscriptions.MONTHLY_CHURN_RATE_SQL),
+    "churn_flag_reconciliation": (reports.churn_flag_reconciliation, subscriptions.CHURN_FLAG_RECONCILIATION_SQL),
+    "monthly_churn_panel": (reports.monthly_churn_panel, panel.MONTHLY_CHURN_PANEL_SQL),
+    "ticket_subject_churn": (reports.ticket_subject_churn, subscriptions.TICKET_SUBJECT_CHURN_SQL),
+    "ticket_sla_breaches": (reports.ticket_sla_breaches, support.TICKET_SLA_BREACHES_SQL),
 }
 
 ORDERED = {"at_risk_customers", "mrr_trend", "cohort_retention", "churn_by_tenure", "top_customers_by_revenue",
