@@ -3,19 +3,26 @@ data_dir)`` and returns one digest row per document, page or conversation."""
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.centroid_clustering import cluster_vectors
 from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
 from churnwise.llm.decontamination import find_leaks
 from churnwise.llm.license_scan import scan_licenses
 from churnwise.llm.line_dedup import LineStore
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.ngram_join import Similar, group_similar
+from churnwise.llm.prefix_tree import prefix_tree
 from churnwise.llm.quality_rules import clean_lines
 from churnwise.llm.substring_dedup import drop_repeated_passages
 from churnwise.llm.toxicity import tag_toxic, train_tagger
 from churnwise.llm.url_filter import judge_urls
+from churnwise.llm.vector_search import top_k, whole_numbers
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,3 +143,69 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are 85% the same."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return group_similar(docs, Similar(size=4, percent=85)).select("doc_id", "n_shingles", "component_id")
+
+
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _table(spark, data_dir, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 vectors most similar to every hundredth one, by inner product."""
+    vectors = _vectors(spark, data_dir)
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components after 10 rounds of k-means, from
+    8 centroids that a digest of their ids picks."""
+    vectors = _vectors(spark, data_dir).where("size(vector) = 64")
+    first = vectors.orderBy(F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256), "vector").limit(8)
+    found = cluster_vectors(vectors, [r["vector"] for r in first.collect()], rounds=10)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    clusters = list(zip(range(len(digests)), found.inertia, digests))
+    facts = spark.createDataFrame(clusters, "cluster int, cluster_inertia long, centroid_sha256 string")
+    return found.assigned.join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(sum(found.inertia)).cast("long").alias("inertia"), "centroid_sha256"
+    )
+
+
+def _id_digests(ends: DataFrame) -> DataFrame:
+    """SHA-256 of the ascending, comma-joined ``conv_id`` of each ``node``.  Ids come
+    sorted and are digested as they pass, so a node with very many needs no memory."""
+
+    def digest(batches):
+        node, state = None, None
+        for batch in batches:
+            nodes, ids = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).to_pylist()
+            bounds = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist(), len(ids)] if ids else [0]
+            done = []
+            for since, until in zip(bounds, bounds[1:]):
+                if nodes[since] != node:
+                    done += [(node, state.hexdigest())] if state else []
+                    node, state = nodes[since], hashlib.sha256()
+                else:
+                    state.update(b",")
+                state.update(",".join(map(str, ids[since:until])).encode())
+            yield pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], pa.string()) for i in (0, 1)], names=["node", "ends_sha256"])
+        if state:
+            yield pa.RecordBatch.from_arrays([pa.array([node]), pa.array([state.hexdigest()])], names=["node", "ends_sha256"])
+
+    dealt = ends.select("node", "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")
+    return dealt.mapInArrow(digest, "node string, ends_sha256 string")
+
+
+def shared_beginnings(turns: DataFrame) -> DataFrame:
+    """What conversations save by sharing their first turns, per distinct beginning,
+    and a digest of the conversations that consist of just these turns."""
+    tree = prefix_tree(turns)
+    return tree.nodes.join(_id_digests(tree.ends), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        "n_nodes",
+    )
