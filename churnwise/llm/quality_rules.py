@@ -21,28 +21,53 @@ from churnwise.llm.tokens import Words, mix, range_digests, split_words, text_gr
 #: Symbols that running text has few of.
 SYMBOLS = b"#*$%&|<>"
 
-#: Characters that end a sentence, in UTF-8: . ! ? : ; " ' ) and the last bytes of … ” » 。
-SENTENCE_ENDS = b".!?:;\"')\xa6\x9d\xbb\x82"
+#: Characters that end a sentence.
+SENTENCE_ENDS = ".!?:;\"')…”»。"
 
-#: Lower-case phrases of consent banners, page furniture and error pages.
+#: Lower-case phrases of consent banners, page furniture and error pages, in
+#: English, German, French and Spanish.
 BOILERPLATE = (
-    b"lorem ipsum",
-    b"cookie policy",
-    b"uses cookies",
-    b"use of cookies",
-    b"accept all cookies",
-    b"enable javascript",
-    b"javascript is disabled",
-    b"subscribe to our newsletter",
-    b"sign up for our newsletter",
-    b"click here to",
-    b"share on facebook",
-    b"share on twitter",
-    b"skip to content",
-    b"skip to main content",
-    b"back to top",
-    b"404 not found",
-    b"page not found",
+    "lorem ipsum",
+    "cookie policy",
+    "uses cookies",
+    "use of cookies",
+    "accept all cookies",
+    "enable javascript",
+    "javascript is disabled",
+    "subscribe to our newsletter",
+    "sign up for our newsletter",
+    "click here to",
+    "share on facebook",
+    "share on twitter",
+    "skip to content",
+    "skip to main content",
+    "back to top",
+    "404 not found",
+    "page not found",
+    "diese website verwendet cookies",
+    "alle cookies akzeptieren",
+    "bitte aktivieren sie javascript",
+    "newsletter abonnieren",
+    "auf facebook teilen",
+    "zum inhalt springen",
+    "zurück nach oben",
+    "seite nicht gefunden",
+    "ce site utilise des cookies",
+    "accepter tous les cookies",
+    "veuillez activer javascript",
+    "abonnez-vous à notre newsletter",
+    "partager sur facebook",
+    "aller au contenu",
+    "haut de page",
+    "page introuvable",
+    "este sitio utiliza cookies",
+    "aceptar todas las cookies",
+    "por favor active javascript",
+    "suscríbete a nuestro boletín",
+    "compartir en facebook",
+    "saltar al contenido",
+    "volver arriba",
+    "página no encontrada",
 )
 
 
@@ -115,6 +140,15 @@ def _repeated_words(words: Words) -> np.ndarray:
     return _sums(covered[: len(words.digest)], words.first[:-1], words.first[1:])
 
 
+def _ends_sentence(data: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether a character of ``SENTENCE_ENDS`` stands just before each place."""
+    found = np.zeros(len(end), bool)
+    for mark in map(str.encode, SENTENCE_ENDS):
+        before = [data[np.maximum(end - i, 0)] == byte for i, byte in enumerate(reversed(mark), 1)]
+        found |= np.logical_and.reduce(before)
+    return found
+
+
 def _judge_group(texts: pa.Array, rules: LineRules) -> tuple:
     words = split_words(texts)
     data, n = words.data, len(texts)
@@ -150,7 +184,7 @@ def _judge_group(texts: pa.Array, rules: LineRules) -> tuple:
     separator = (words.end - words.start == 1) & np.isin(final, np.frombuffer(b"|>/*-", np.uint8))
     separators = _sums(separator, first, last)
     has_end = np.zeros(len(line), bool)
-    has_end[worded] = np.isin(final[last[worded] - 1], np.frombuffer(SENTENCE_ENDS, np.uint8))
+    has_end[worded] = _ends_sentence(data, words.end[last[worded] - 1])
     menu = (n_line_words > 0) & (n_line_words <= rules.menu_words) & ~has_end
     beside = np.zeros(len(line), bool)
     beside[1:] |= menu[:-1] & (doc[1:] == doc[:-1])
@@ -159,10 +193,11 @@ def _judge_group(texts: pa.Array, rules: LineRules) -> tuple:
     failed |= (separators >= 3) & (separators * 3 >= n_line_words)
     failed |= (n_line_words > 3) & (exclaimed > rules.most_exclaimed * n_line_words)
     lower = data.tobytes().lower()
-    for phrase in BOILERPLATE:
+    for phrase in map(str.encode, BOILERPLATE):
         at = lower.find(phrase)
         while at >= 0:
-            failed[np.searchsorted(line, at, side="right") - 1] = True
+            own = np.searchsorted(line, at, side="right") - 1
+            failed[own] |= at + len(phrase) <= end[own]  # texts stand side by side here
             at = lower.find(phrase, at + 1)
 
     n_repeat_words = _repeated_words(words)

@@ -173,6 +173,15 @@ def test_quality_rules(spark, docs):
     assert keep_good_documents(docs).columns == docs.columns
 
 
+def test_lines_are_judged_alone(spark):
+    menu = {"en": "Home\nNews\nMail", "ru": "Главная\nНовости\nКнига", "fr": "Accueil\nMenû\nDébutæ"}
+    long = "\n".join(" ".join(f"w{i * j + 7 * i}" for j in range(2, 12)) + "." for i in range(12))
+    texts = [long + " lorem ", "ipsum " + long, long + "\nAccepter tous les cookies", long + "\nEt voilà… »\nDonc 。", *[f"{m}\n{long}" for m in menu.values()]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = {r["doc_id"]: r["clean_text"] for r in clean_lines(docs).collect()}
+    assert [kept[i] for i in range(7)] == [texts[0], texts[1], long, texts[3], long, long, long]
+
+
 def test_mix_reaches_its_targets(spark):
     docs = spark.range(3000).select(
         F.col("id").alias("doc_id"), F.expr("repeat('word ', 1 + int(id % 20))").alias("text"), F.element_at(F.array(F.lit("a"), F.lit("b"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("source")
