@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from churnwise.llm.tokens import text_groups
+
 TEXT_KEY = "__text_key"
 
 #: Join sides of up to this many narrow rows are broadcast; larger ones are shuffled.
@@ -24,7 +26,7 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 def with_columns_from_text(docs: DataFrame, fields: list[T.StructField], compute: Callable[[pa.Array], list]) -> DataFrame:
     """Every row of ``docs`` with the columns ``compute`` makes from its text.
 
-    ``compute`` takes an Arrow array of texts and returns one list or array per
+    ``compute`` takes an Arrow array of texts, NULL ones empty, and returns one list or array per
     field, which gets the field's declared type, so that batches without any
     value look like all others.  A computed column replaces an input column of
     the same name.
@@ -37,9 +39,10 @@ def with_columns_from_text(docs: DataFrame, fields: list[T.StructField], compute
 
     def run(batches):
         for batch in batches:
-            *columns, text = batch.columns
-            made = [r.cast(t) if isinstance(r, pa.Array) else pa.array(r, t) for r, t in zip(compute(text), types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*columns, *made], names=[f.name for f in schema.fields])
+            for begin, texts in text_groups(batch.column(len(kept))):  # small results bound a worker's memory
+                made = [r.cast(t) if isinstance(r, pa.Array) else pa.array(r, t) for r, t in zip(compute(texts), types, strict=True)]
+                columns = [c.slice(begin, len(texts)) for c in batch.columns[: len(kept)]]
+                yield pa.RecordBatch.from_arrays([*columns, *made], names=[f.name for f in schema.fields])
 
     return texts.mapInArrow(run, schema)
 
