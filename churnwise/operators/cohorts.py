@@ -165,10 +165,9 @@ def cohort_retention_approx(
 ) -> DataFrame:
     """Cohort retention with HyperLogLog++ distinct counts.
 
-    Skips the exact pair de-duplication: each task folds its events into one
-    sketch per (cohort, offset), so only sketches are shuffled.
+    Events are reduced to each customer's months before they meet the customers,
+    and only sketches are shuffled for the final counts.
     """
-    activity = cohort_activity(customers, revenue_events)
-    return activity.groupBy("cohort_month", "month_number").agg(
+    return _active_pairs(customers, revenue_events).groupBy("cohort_month", "month_number").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_users_est")
     )
