@@ -1,6 +1,7 @@
-"""Revenue retention of signup cohorts and revenue per customer by plan.
+"""Revenue retention of signup cohorts, revenue per customer by plan and
+first-year revenue by acquisition channel.
 
-Both start from current revenue rows (one per event, latest recording) with a
+All start from current revenue rows (one per event, latest recording) with a
 valid month, reduce them to one row per (customer, month) before joining the
 customer table, and aggregate the joined rows per cohort or plan, so the
 large account is one row per month by the time it meets a join.
@@ -13,7 +14,11 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.months import date_month_index, is_valid_month, month_index
 from churnwise.functions.numeric import money_sum
-from churnwise.operators.revenue import CURRENT_ROWS_SQL, current_rows
+from churnwise.functions.ranking import global_rank
+from churnwise.operators.revenue import CURRENT_ROWS_SQL, VALID_MONTH_SQL, current_rows, zero_money
+
+# The last signup day whose first twelve months lie in the analysis period.
+SIGNED_UP_UNTIL = "2023-04-30"
 
 NET_REVENUE_RETENTION_SQL = f"""
 WITH {CURRENT_ROWS_SQL},
@@ -54,6 +59,20 @@ FROM m JOIN customers c USING (customer_id)
 GROUP BY 1, 2
 """
 
+FIRST_YEAR_REVENUE_BY_CHANNEL_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+c AS (SELECT * FROM customers WHERE signup_date <= DATE '{SIGNED_UP_UNTIL}'),
+r AS (
+  SELECT c.customer_id, sum(r.mrr) AS mrr FROM c JOIN current r USING (customer_id)
+  WHERE {VALID_MONTH_SQL.format(c='r.event_month')}
+    AND CAST(substr(r.event_month, 1, 4) AS INT) * 12 + CAST(substr(r.event_month, 6, 2) AS INT)
+        - (year(c.signup_date) * 12 + month(c.signup_date)) BETWEEN 0 AND 11
+  GROUP BY 1)
+SELECT acquisition_channel, count(*) AS customers, CAST(coalesce(sum(mrr), 0) AS DECIMAL(28,2)) AS first_year_mrr,
+       CAST(first_year_mrr AS DOUBLE) / count(*) AS mean_mrr, median(CAST(coalesce(mrr, 0) AS DOUBLE)) AS median_mrr
+FROM c LEFT JOIN r USING (customer_id) GROUP BY 1
+"""
+
 
 def _customer_months(revenue_events: DataFrame) -> DataFrame:
     """Exact current MRR per (customer, valid month)."""
@@ -115,3 +134,35 @@ def arpu_by_plan(customers: DataFrame, revenue_events: DataFrame) -> DataFrame:
         )
         .withColumn("arpu", F.col("total_mrr").cast("double") / F.col("active_customers").cast("double"))
     )
+
+
+def first_year_revenue_by_channel(
+    customers: DataFrame, revenue_events: DataFrame, signed_up_until: str = SIGNED_UP_UNTIL, months: int = 12
+) -> DataFrame:
+    """Revenue of each stored acquisition channel's customers in their first
+    ``months`` months, in total, per customer and as an exact median.
+
+    Customers without revenue count with 0.  The median comes from the customers'
+    positions in one order over all channels, so a channel that holds most
+    customers is still sorted by many tasks.
+    """
+    signed_up = customers.where(F.col("signup_date") <= F.lit(signed_up_until).cast("date"))
+    signed_up = signed_up.select("customer_id", "acquisition_channel", date_month_index("signup_date").alias("first_month"))
+    revenue = _customer_months(revenue_events).select("customer_id", month_index("event_month").alias("month"), "mrr")
+    number = F.col("month") - F.col("first_month")
+    own = F.coalesce(money_sum(F.when(number.between(0, months - 1), F.col("mrr"))), zero_money())
+    spent = signed_up.join(revenue, "customer_id", "left").groupBy("customer_id", "acquisition_channel").agg(own.alias("mrr"))
+    ranked = global_rank(spent, F.asc_nulls_first("acquisition_channel"), F.asc("mrr"), F.asc("customer_id"))
+    channels = ranked.groupBy("acquisition_channel").agg(
+        F.count("*").alias("customers"), F.sum("mrr").cast("decimal(28,2)").alias("first_year_mrr"), F.min("rank").alias("first_rank")
+    )
+    places = channels.select(
+        F.col("acquisition_channel").alias("channel"),
+        (F.col("first_rank") + F.floor((F.col("customers") - 1) / 2)).alias("lower"),
+        (F.col("first_rank") + F.floor(F.col("customers") / 2)).alias("upper"),
+    )
+    middle = places.select("channel", F.explode(F.array("lower", "upper")).alias("rank")).join(ranked.select("rank", "mrr"), "rank")
+    medians = middle.groupBy("channel").agg(F.avg(F.col("mrr").cast("double")).alias("median_mrr"))
+    return channels.join(medians, F.col("channel").eqNullSafe(F.col("acquisition_channel"))).select(
+        "acquisition_channel", "customers", "first_year_mrr", (F.col("first_year_mrr").cast("double") / F.col("customers")).alias("mean_mrr"), "median_mrr"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.numeric import ratio_pct
+from churnwise.operators.logistic import LogisticFit
 
 # Risk bands as (label, lower bound exclusive, upper bound inclusive).
 RISK_BANDS = [
@@ -108,3 +109,22 @@ def predictive_outreach(
         )
         .orderBy(F.desc("churn_probability_pct"), "customer_id")
     )
+
+
+def risk_reasons(outreach: DataFrame, customers: DataFrame, fit: LogisticFit) -> DataFrame:
+    """How much each model input raises (above 0) or lowers the churn risk of every
+    customer of ``outreach``, against an average training customer.
+
+    With the model's intercept, a customer's contributions add up to the log-odds
+    of their churn probability.  ``reason_rank`` numbers them from the one that
+    raises the risk most, ties in the order of the model's inputs.
+    """
+    scaler = fit.scaler
+    inputs = zip(scaler.features, scaler.means, scaler.scales, fit.coefficients)
+    reasons = [
+        F.struct((-c * (F.col(f).cast("double") - m) / s).alias("lowers"), F.lit(i).alias("position"), F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+        for i, (f, m, s, c) in enumerate(inputs)
+    ]
+    flagged = customers.select("customer_id", F.array_sort(F.array(*reasons)).alias("reasons")).join(outreach.select("customer_id"), "customer_id", "left_semi")
+    each = flagged.select("customer_id", F.posexplode("reasons").alias("at", "reason"))
+    return each.select("customer_id", "reason.feature", "reason.value", (-F.col("reason.lowers")).alias("contribution"), (F.col("at") + 1).alias("reason_rank"))

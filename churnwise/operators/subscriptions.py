@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.months import date_month_index, index_of, month_string, utc_date
-from churnwise.functions.numeric import ratio_pct
+from churnwise.functions.months import date_month_index, index_of, month_index, month_string, utc_date
+from churnwise.functions.numeric import money_sum, ratio_pct
 from churnwise.functions.skew import keyed_join
 from churnwise.functions.text import normalised
-from churnwise.operators.revenue import PERIOD_END, PERIOD_START
+from churnwise.operators.revenue import CURRENT_ROWS_SQL, PERIOD_END, PERIOD_START, current_rows, zero_money
 
 # Stands for the end of a period that still runs, in days since 1970.
 RUNNING = 2**31 - 1
@@ -97,6 +97,23 @@ SELECT subject_norm, count(*) AS tickets, count(*) FILTER (WHERE soon) AS before
 FROM t GROUP BY 1
 """
 
+ACTIVITY_SUBSCRIPTION_RECONCILIATION_SQL = f"""
+WITH {CURRENT_ROWS_SQL},
+months AS (
+  SELECT CAST(s AS DATE) AS s, CAST(s + INTERVAL 1 MONTH AS DATE) AS e, strftime(s, '%Y-%m') AS month
+  FROM range(DATE '{PERIOD_START[0]}-{PERIOD_START[1]:02}-01', DATE '{PERIOD_END[0]}-{PERIOD_END[1]:02}-02', INTERVAL 1 MONTH) t(s)),
+subscribed AS (
+  SELECT DISTINCT customer_id, month, true AS subscribed FROM ({_PERIODS_SQL}) p
+  JOIN months ON started_on < e AND (ended_on IS NULL OR ended_on > s)),
+active AS (SELECT customer_id, event_month AS month, true AS active, sum(mrr) AS mrr FROM current WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+pairs AS (SELECT * FROM subscribed FULL JOIN active USING (customer_id, month))
+SELECT month, count(*) FILTER (WHERE subscribed AND active) AS subscribed_active,
+       count(*) FILTER (WHERE subscribed AND active IS NULL) AS subscribed_silent,
+       count(*) FILTER (WHERE active AND subscribed IS NULL) AS unsubscribed_active,
+       CAST(coalesce(sum(mrr) FILTER (WHERE subscribed IS NULL), 0) AS DECIMAL(28,2)) AS unsubscribed_mrr
+FROM months LEFT JOIN pairs USING (month) GROUP BY 1
+"""
+
 
 def _periods(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where("ended_on is null or ended_on > started_on")
@@ -217,3 +234,34 @@ def ticket_subject_churn(
     overall = subjects.agg(ratio_pct(F.sum("before_churn"), F.sum("tickets"))).scalar()
     share = ratio_pct("before_churn", "tickets")
     return subjects.select("subject_norm", "tickets", "before_churn", share.alias("churn_pct"), F.try_divide(share, overall).alias("lift"))
+
+
+def activity_subscription_reconciliation(revenue_events: DataFrame, subscriptions: DataFrame, period=(PERIOD_START, PERIOD_END)) -> DataFrame:
+    """Per month, how many customers were subscribed on any day and had revenue
+    events, only one of both, and the revenue of those without a subscription.
+
+    Both tables are reduced to customers and months and stacked, so one aggregation
+    tells the groups apart without a join.  Rows without a customer don't count.
+    """
+    first, last = (index_of(*month) for month in period)
+    since, until = date_month_index("started_on"), F.coalesce(date_month_index(F.date_sub("ended_on", 1)), F.lit(last))
+    spells = subscription_spells(subscriptions).select("customer_id", F.greatest(since, F.lit(first)).alias("since"), F.least(until, F.lit(last)).alias("until"))
+    subscribed = spells.where("since <= until").select("customer_id", F.explode(F.sequence("since", "until")).alias("month"), F.lit(True).alias("subscribed"))
+    active = current_rows(revenue_events).select("customer_id", month_index("event_month").alias("month"), "mrr", F.lit(True).alias("active"))
+    active = active.where(F.col("month").between(first, last) & F.col("customer_id").isNotNull())
+    customers = subscribed.unionByName(active, allowMissingColumns=True).groupBy("customer_id", "month").agg(
+        F.count("subscribed").alias("subscribed"), F.count("active").alias("active"), F.sum("mrr").alias("mrr")
+    )
+    counts = customers.groupBy("month").agg(
+        F.count_if(F.expr("subscribed > 0 and active > 0")).alias("subscribed_active"),
+        F.count_if(F.col("active") == 0).alias("subscribed_silent"),
+        F.count_if(F.col("subscribed") == 0).alias("unsubscribed_active"),
+        money_sum(F.when(F.col("subscribed") == 0, F.col("mrr"))).alias("unsubscribed_mrr"),
+    )
+    months = revenue_events.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("month"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return months.join(counts, "month", "left").select(
+        month_string("month").alias("month"),
+        *map(count, ("subscribed_active", "subscribed_silent", "unsubscribed_active")),
+        F.coalesce("unsubscribed_mrr", zero_money()).alias("unsubscribed_mrr"),
+    )

@@ -6,6 +6,7 @@
     python -m churnwise report   [--namespace saas_analytics] --out DIR
     python -m churnwise catalog-report [--namespace saas_analytics] --results NAMESPACE
     python -m churnwise backtest --data DIR --out DIR
+    python -m churnwise close    --data DIR --out BOOKS [--until 2024-04-01]
     python -m churnwise workbook --data DIR --out DIR
     python -m churnwise validate --data DIR --out DIR
     python -m churnwise catalog  --customers CSV --revenue-events CSV --support-tickets CSV \
@@ -25,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import churn, cohorts, evaluation, logistic, panel, revenue, scoring, support, validation
+from churnwise.operators import churn, cohorts, evaluation, logistic, month_close, panel, revenue, scoring, support, validation
 from churnwise.plans import reports
 from churnwise.plans.models import ChurnModels, models_for
 from churnwise.session import materialize, run_dir
@@ -156,6 +157,11 @@ def revenue_events_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_store.partition_sizes(spark, path)
 
 
+def month_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the revenue books for every month of the log, in a fresh run folder."""
+    return month_close.close_books(tables.revenue_events(spark, data_dir), run_dir(spark, "revenue-books") + "/books")
+
+
 # Data quality.
 
 def write_revenue_validation(revenue_events: DataFrame, customers: DataFrame, out_dir: str) -> None:
@@ -327,13 +333,14 @@ def executive_workbook_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def main(argv=None) -> None:
     """Command-line entry point of the jobs."""
     parser = argparse.ArgumentParser(prog="churnwise", description="Run a churn analytics job.")
-    parser.add_argument("job", choices=["logistic", "forest", "backtest", "report", "catalog-report", "workbook", "validate", "catalog"])
+    parser.add_argument("job", choices=["logistic", "forest", "backtest", "close", "report", "catalog-report", "workbook", "validate", "catalog"])
     parser.add_argument("--customers", help="customers export (Parquet or CSV)")
     parser.add_argument("--revenue-events", help="revenue_events CSV export (catalog job)")
     parser.add_argument("--support-tickets", help="support_tickets CSV export (catalog job)")
     parser.add_argument("--namespace", default=NAMESPACE, help="catalog namespace (catalog jobs, and report without --data)")
     parser.add_argument("--results", help="catalog namespace for the results (catalog-report job)")
     parser.add_argument("--data", help="folder with the Parquet tables")
+    parser.add_argument("--until", help="date of the last close to store (close job)")
     parser.add_argument("--out", help="output folder")
     args = parser.parse_args(argv)
     needed = "results" if args.job == "catalog-report" else "out"
@@ -375,6 +382,9 @@ def main(argv=None) -> None:
     if args.job == "backtest":
         run_backtest_job(reports.monthly_churn_panel(spark, args.data), args.out).show()
         return
+    if args.job == "close":
+        month_close.close_books(tables.revenue_events(spark, args.data), args.out, args.until).orderBy("close_date", "event_month").show()
+        return
     c, r, t = tables.customers(spark, args.data), tables.revenue_events(spark, args.data), tables.support_tickets(spark, args.data)
     if args.job == "report":
         run_report(spark, c, r, t, args.out).show(truncate=False)

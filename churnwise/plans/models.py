@@ -237,6 +237,12 @@ def predictive_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predictive_outreach(models_for(spark, data_dir).predictions)
 
 
+def churn_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each customer of the outreach list is at risk: every model input's part."""
+    m = models_for(spark, data_dir)
+    return scoring.risk_reasons(scoring.predictive_outreach(m.predictions), m.eligible, m.logistic)
+
+
 def forest_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest classes of the held-out customers."""
     return models_for(spark, data_dir).forest_test_predictions

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import churn, cohorts, drivers, panel, retention, revenue, subscriptions, support, survival, validation
+from churnwise.operators import churn, cohorts, drivers, forecast, panel, retention, revenue, subscriptions, support, survival, validation
 from churnwise.sources import tables
 
 
@@ -259,6 +259,16 @@ def arpu_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.arpu_by_plan(_c(spark, data_dir), _r(spark, data_dir))
 
 
+def first_year_revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each acquisition channel's customers bring in their first year."""
+    return retention.first_year_revenue_by_channel(_c(spark, data_dir), _r(spark, data_dir))
+
+
+def retained_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of today's customers expected to remain in the next twelve months."""
+    return forecast.retained_revenue_forecast(_c(spark, data_dir))
+
+
 def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, churners and exact churn percentage per signup month."""
     return churn.churn_rate_by_cohort(_c(spark, data_dir))
@@ -291,6 +301,11 @@ def churn_flag_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.churn_flag_reconciliation(_c(spark, data_dir), _s(spark, data_dir))
 
 
+def activity_subscription_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, whether revenue activity agrees with who was subscribed."""
+    return subscriptions.activity_subscription_reconciliation(_r(spark, data_dir), _s(spark, data_dir))
+
+
 def monthly_churn_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training row per subscribed customer and month, as known at the time."""
     return panel.monthly_churn_panel(_c(spark, data_dir), _r(spark, data_dir), _t(spark, data_dir), _s(spark, data_dir))

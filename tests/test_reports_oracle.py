@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from churnwise.operators import churn, cohorts, panel, retention, revenue, subscriptions, support, survival, validation
-from churnwise.plans import reports
+from churnwise.operators import churn, cohorts, forecast, month_close, panel, retention, revenue, subscriptions, support, survival, validation
+from churnwise.plans import jobs, reports
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -64,6 +64,13 @@ CASES = {
     "churn_flag_reconciliation": (reports.churn_flag_reconciliation, subscriptions.CHURN_FLAG_RECONCILIATION_SQL),
     "monthly_churn_panel": (reports.monthly_churn_panel, panel.MONTHLY_CHURN_PANEL_SQL),
     "ticket_subject_churn": (reports.ticket_subject_churn, subscriptions.TICKET_SUBJECT_CHURN_SQL),
+    "month_close_run": (jobs.month_close_run, month_close.MONTH_CLOSES_SQL),
+    "retained_revenue_forecast": (reports.retained_revenue_forecast, forecast.RETAINED_REVENUE_FORECAST_SQL),
+    "first_year_revenue_by_channel": (reports.first_year_revenue_by_channel, retention.FIRST_YEAR_REVENUE_BY_CHANNEL_SQL),
+    "activity_subscription_reconciliation": (
+        reports.activity_subscription_reconciliation,
+        subscriptions.ACTIVITY_SUBSCRIPTION_RECONCILIATION_SQL,
+    ),
     "ticket_sla_breaches": (reports.ticket_sla_breaches, support.TICKET_SLA_BREACHES_SQL),
 }
 
