@@ -98,6 +98,137 @@ NOTICES = (
     ("cc0", "creative commons", r"creative commons zero", 20),
     ("proprietary", "all rights", r"all rights reserved", 10),
     ("proprietary", "proprietary", r"proprietary and confidential", 10),
+    ("mit", "substantial portions", r"(?:the )?above copyright notice and this permission notice shall be included in all copies or substantial portions of the software", 40),
+    ("mit-0", "mit", r"mit no attribution", 30),
+    ("x11", "x11", r"x11 licen[sc]e", 20),
+    ("x11", "x consortium", r"except as contained in this notice the name of the x consortium shall not be used", 40),
+    ("isc", "disclaims", r"the author disclaims all warranties with regard to this software", 40),
+    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission", 40),
+    ("bsd-3-clause-clear", "patent", r"no express or implied licenses to any party s patent rights are granted by this license", 40),
+    ("bsd-1-clause", "bsd", r"(?:1 clause|one clause) bsd(?: licen[sc]e)?", 30),
+    ("bsd-source-code", "bsd", r"bsd source code attribution", 30),
+    ("apache-1.0", "apache", r"apache (?:software )?licen[sc]e (?:version |v ?)?1 0", 30),
+    ("apache-1.0", "apache group", r"this product includes software developed by the apache group", 40),
+    ("apache-1.1", "apache software", r"this product includes software developed by the apache software foundation", 30),
+    ("apache-2", "licensed under", r"licensed under the apache licen[sc]e (?:version )?2(?: 0)?", 35),
+    ("apache-2", "compliance", r"you may not use this file except in compliance with the license", 40),
+    ("apache-2", "as is", r"as is basis without warranties or conditions of any kind either express or implied", 30),
+    ("gpl", "redistribute it", r"you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e", 20),
+    ("gpl", "received a", r"received a copy of the gnu general public licen[sc]e along with this program", 25),
+    ("gpl-classpath-exception", "classpath", r"classpath exception", 30),
+    ("gpl-classpath-exception", "linking this", r"linking this library statically or dynamically with other modules is making a combined work", 40),
+    ("gcc-exception", "gcc runtime", r"gcc runtime library exception", 40),
+    ("font-exception", "font exception", r"font exception", 20),
+    ("linux-syscall-note", "syscall", r"linux syscall note", 30),
+    ("lgpl", "lesser", r"you should have received a copy of the gnu lesser general public licen[sc]e", 25),
+    ("agpl", "remote network", r"remote network interaction use with the gnu general public licen[sc]e", 30),
+    ("gfdl", "invariant", r"with no invariant sections no front cover texts and no back cover texts", 40),
+    ("mpl-2", "mozilla", r"this source code form is subject to the terms of the mozilla public licen[sc]e(?: v 2 0)?", 40),
+    ("mpl-2", "incompatible", r"incompatible with secondary licenses as defined by the mozilla public licen[sc]e", 40),
+    ("mpl-1.1", "contents of this", r"the contents of this file are subject to the mozilla public licen[sc]e version 1 1", 40),
+    ("npl", "netscape", r"netscape public licen[sc]e", 20),
+    ("spl", "sun public", r"sun public licen[sc]e", 20),
+    ("cpl", "common public", r"common public licen[sc]e(?: version 1 0)?", 20),
+    ("ipl", "ibm public", r"ibm public licen[sc]e", 20),
+    ("epl", "accompanying", r"this program and the accompanying materials are made available under the terms of the eclipse public licen[sc]e", 30),
+    ("edl", "eclipse distribution", r"eclipse distribution licen[sc]e", 20),
+    ("cddl-1.0", "cddl", r"cddl (?:version )?1 0", 30),
+    ("cddl-1.1", "cddl", r"cddl (?:version )?1 1", 30),
+    ("cpal", "common public attribution", r"common public attribution licen[sc]e", 30),
+    ("cpol", "code project", r"code project open licen[sc]e", 20),
+    ("artistic-1", "artistic", r"artistic licen[sc]e (?:version )?1(?: 0)?", 20),
+    ("perl", "same terms", r"under the same terms as perl(?: itself)?", 30),
+    ("boost", "boost", r"distributed under the boost software licen[sc]e", 30),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented", 40),
+    ("libpng", "libpng", r"libpng licen[sc]e", 20),
+    ("bzip2", "bzip2", r"bzip2 licen[sc]e", 20),
+    ("info-zip", "info zip", r"info zip licen[sc]e", 20),
+    ("ijg", "independent jpeg", r"this software is based in part on the work of the independent jpeg group", 40),
+    ("libtiff", "libtiff", r"libtiff licen[sc]e", 20),
+    ("freetype", "freetype", r"freetype (?:project )?licen[sc]e", 20),
+    ("freetype", "portions of", r"portions of this software are copyright \w+ the freetype project", 40),
+    ("imagemagick", "imagemagick", r"imagemagick licen[sc]e", 20),
+    ("curl", "curl", r"curl licen[sc]e", 20),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project", 40),
+    ("ssleay", "eric young", r"this product includes cryptographic software written by eric young", 40),
+    ("openldap", "openldap", r"openldap public licen[sc]e", 20),
+    ("ntp", "ntp", r"ntp licen[sc]e", 20),
+    ("hpnd", "historical permission", r"historical permission notice and disclaimer", 30),
+    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[sc]e", 20),
+    ("llvm-exception", "llvm exception", r"llvm exceptions?", 30),
+    ("w3c", "w3c", r"w3c software (?:notice and )?(?:document )?licen[sc]e", 20),
+    ("unicode", "unicode", r"unicode (?:inc )?licen[sc]e(?: agreement)?", 20),
+    ("icu", "icu", r"icu licen[sc]e", 20),
+    ("python", "psf", r"psf licen[sc]e(?: agreement)?", 20),
+    ("python", "psf", r"psf licen[sc]e agreement for python", 30),
+    ("cnri-python", "cnri", r"cnri (?:open source )?licen[sc]e agreement", 30),
+    ("zpl", "zope", r"zope public licen[sc]e", 20),
+    ("tcl", "tcl", r"tcl tk licen[sc]e", 20),
+    ("vim", "vim", r"vim licen[sc]e", 20),
+    ("latex", "latex project", r"latex project public licen[sc]e", 20),
+    ("lppl", "lppl", r"lppl", 5),
+    ("qpl", "q public", r"q public licen[sc]e", 20),
+    ("sleepycat", "sleepycat", r"sleepycat licen[sc]e", 20),
+    ("rpl", "reciprocal", r"reciprocal public licen[sc]e", 20),
+    ("ms-rl", "microsoft", r"microsoft reciprocal licen[sc]e", 20),
+    ("osl", "open software", r"open software licen[sc]e(?: version)?(?: 3 0)?", 20),
+    ("afl", "academic free", r"academic free licen[sc]e(?: version)?(?: 3 0)?", 20),
+    ("ecl", "educational community", r"educational community licen[sc]e", 20),
+    ("apsl", "apple public", r"apple public source licen[sc]e", 20),
+    ("nasa", "nasa open", r"nasa open source agreement", 20),
+    ("upl", "universal permissive", r"universal permissive licen[sc]e", 20),
+    ("blueoak", "blue oak", r"blue oak model licen[sc]e", 20),
+    ("mulan", "mulan", r"mulan (?:permissive software|psl) ?(?:licen[sc]e)?", 20),
+    ("cecill", "cecill", r"cecill(?: b| c)?(?: licen[sc]e)?", 20),
+    ("cecill", "contrat", r"contrat de licence de logiciel libre cecill", 30),
+    ("eupl", "licensed under", r"licensed under the eupl", 20),
+    ("beerware", "beer ware", r"the beer ware licen[sc]e", 30),
+    ("jquery", "jquery", r"jquery org licen[sc]e", 20),
+    ("json", "good not", r"the software shall be used for good not evil", 40),
+    ("sspl", "server side public", r"server side public licen[sc]e", 30),
+    ("busl", "business source", r"business source licen[sc]e(?: 1 1)?", 30),
+    ("elastic", "elastic licen", r"elastic licen[sc]e(?: 2 0)?", 30),
+    ("commons-clause", "commons clause", r"commons clause", 30),
+    ("polyform", "polyform", r"polyform (?:noncommercial|small business|shield|strict|perimeter) licen[sc]e", 30),
+    ("prosperity", "prosperity", r"prosperity public licen[sc]e", 30),
+    ("parity", "parity public", r"parity public licen[sc]e", 30),
+    ("hippocratic", "hippocratic", r"hippocratic licen[sc]e", 30),
+    ("openrail", "responsible ai", r"responsible ai licen[sc]e", 30),
+    ("openrail", "openrail", r"(?:creativeml |bigscience )?openrail(?: m)?(?: licen[sc]e)?", 30),
+    ("odc-by", "open data", r"open data commons attribution licen[sc]e", 30),
+    ("odbl", "open data", r"open data commons open database licen[sc]e", 30),
+    ("pddl", "public domain dedication", r"public domain dedication and licen[sc]e", 30),
+    ("cdla", "community data", r"community data licen[sc]e agreement", 30),
+    ("ogl-uk", "open government", r"open government licen[sc]e", 20),
+    ("etalab", "licence ouverte", r"licence ouverte(?: open licence)?", 20),
+    ("dl-de", "datenlizenz", r"datenlizenz deutschland", 20),
+    ("cc", "creative commons", r"this work is licensed under a creative commons", 15),
+    ("cc", "lizenz", r"lizenziert unter einer creative commons", 15),
+    ("cc0", "no copyright", r"no copyright reserved cc0", 30),
+    ("cc0", "affirmer", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives", 40),
+    ("cc-pdm", "public domain mark", r"public domain mark", 20),
+    ("free-art", "free art", r"free art licen[sc]e", 20),
+    ("free-art", "licence art", r"licence art libre", 20),
+    ("against-drm", "against drm", r"against drm licen[sc]e", 20),
+    ("ofl", "reserved font", r"with reserved font name", 30),
+    ("ubuntu-font", "ubuntu font", r"ubuntu font licen[sc]e", 20),
+    ("bitstream-vera", "bitstream vera", r"bitstream vera (?:fonts )?copyright", 20),
+    ("public-domain", "author has", r"(?:the )?author has dedicated (?:this|the) work to the public domain", 40),
+    ("public-domain", "no rights", r"no rights reserved", 10),
+    ("public-domain", "gemeinfrei", r"(?:ist|sind) gemeinfrei", 10),
+    ("proprietary", "tous droits", r"tous droits réservés", 10),
+    ("proprietary", "alle rechte", r"alle rechte vorbehalten", 10),
+    ("proprietary", "todos los", r"todos los derechos reservados", 10),
+    ("proprietary", "unauthorized", r"unauthorized copying of this (?:file|software) via any medium is strictly prohibited", 40),
+    ("proprietary", "no part", r"no part of this (?:publication|book|work) may be reproduced", 30),
+    ("proprietary", "reproduction", r"reproduction in whole or in part without (?:written )?permission is prohibited", 30),
+    ("proprietary", "trade secret", r"contains trade secrets? and confidential information", 30),
+    ("eula", "end user", r"end user licen[sc]e agreement", 20),
+    ("shareware", "shareware", r"this (?:program|software) is shareware", 20),
+    ("freeware", "freeware", r"this (?:program|software) is freeware", 20),
+    ("non-commercial", "non commercial", r"for non commercial use only", 20),
+    ("non-commercial", "personal use", r"free for personal use(?: only)?", 20),
+    ("academic", "academic", r"for academic (?:and research )?(?:use|purposes) only", 20),
 )
 
 #: Families whose notices name a version: label, keyword, name, versions.

@@ -13,7 +13,7 @@ from corpus_pipeline import line_dedup
 from churnwise.llm import toxicity
 from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
 from churnwise.llm.decontamination import find_leaks, remove_leaks
-from churnwise.llm.license_scan import scan_licenses
+from churnwise.llm.license_scan import NOTICES, scan_licenses
 from churnwise.llm.line_dedup import CuckooFilter, LineStore
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.ngram_join import Similar, group_similar, keep_one_of_each
@@ -201,6 +201,18 @@ def test_license_notices(spark):
     assert got == {1: [(0, 4, "mit"), (4, 9, "cc-by-nc-4.0"), (4, 7, "cc-by-nc")], 2: [], 3: []}
 
 
+def test_every_notice_is_found(spark):
+    # The shortest text of each expression: no optional parts, the first of several choices.
+    def shortest(pattern):
+        pattern = re.sub(r"\(\?:[^()]*\)\?| \?", "", pattern)
+        return re.sub(r"\(\?:([^()|]*)[^()]*\)", r"\1", pattern).replace("[sc]", "s").replace("\\w+", "1999").replace("s?", "")
+
+    texts = [(i, f"Words, before -- {shortest(pattern)}. After") for i, (_, _, pattern, _) in enumerate(NOTICES)]
+    got = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in scan_licenses(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
+    # A notice can lie inside another one of a higher priority, which then names the same license more closely.
+    assert [texts[i] for i, notice in enumerate(NOTICES) if not any(label.startswith(notice[0].split("-")[0]) for label in got[i])] == []
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("b.com", "/", "block"), ("a.b.com", "/x/", "allow"), ("b.com", "/x/y", "allow")], "host string, path string, verdict string")
     urls = ["http://B.com/", "http://a.b.com/x/1?q", "http://b.com/x/yes", "http://ab.com/", "b.com/", None, "http://b.com"]
