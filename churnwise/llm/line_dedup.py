@@ -1,8 +1,8 @@
 """Drop lines that many documents share, reversibly and incrementally.
 
 A ``LineStore`` counts in how many documents each line occurs.  Documents can be
-added and removed at any time; a line that falls below the limit again comes
-back.  Beside the exact counts it keeps one cuckoo filter per shard of the keys
+added and removed at any time, also in a later session that opens the saved
+store; a line that falls below the limit again comes back.  Beside the exact counts it keeps one cuckoo filter per shard of the keys
 that are over the limit.  The lines of documents pass the filters first, and
 only those that a filter knows are looked up in the exact counts.
 """
@@ -144,6 +144,24 @@ class LineStore:
         references = spark.createDataFrame([], "key binary, n_docs long")
         return cls(references, spark.createDataFrame([], "shard long, cells binary"), 0, most_docs, least_chars)
 
+    def save(self, path: str) -> LineStore:
+        """Write the store to the new folder ``path``, which later sessions can open,
+        and return it as read from there."""
+        spark = self.references.sparkSession
+        self.references.write.parquet(f"{path}/references")
+        self.filters.write.parquet(f"{path}/filters")
+        # Written last, so that a store with settings is a whole one.
+        settings = [(self.shards, self.most_docs, self.least_chars)]
+        spark.createDataFrame(settings, "shards int, most_docs int, least_chars int").write.parquet(f"{path}/settings")
+        return LineStore.open(spark, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> LineStore:
+        """The store saved in ``path``.  Changes to it are kept once they are saved to
+        another folder."""
+        settings = spark.read.parquet(f"{path}/settings").first()
+        return cls(spark.read.parquet(f"{path}/references"), spark.read.parquet(f"{path}/filters"), **settings.asDict())
+
     def add(self, docs: DataFrame) -> LineStore:
         return self._changed(docs, 1)
 

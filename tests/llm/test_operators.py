@@ -120,6 +120,20 @@ def test_shared_lines_come_back(spark):
     assert held.contains(keys[400:]).all() and held.contains(keys[:400]).sum() < 5
 
 
+def test_a_saved_store_goes_on(spark, scratch):
+    docs = spark.createDataFrame([(i, f"Menu\nown {i % 4}") for i in range(6)], "doc_id long, text string")
+    first, last = docs.where("doc_id < 3"), docs.where("doc_id >= 3")
+    read = lambda store: sorted(r["text"] for r in store.drop_shared_lines(docs).collect())
+    path = f"{scratch}/lines-{random.randbytes(8).hex()}"
+    for store in (LineStore.empty(spark, most_docs=2), LineStore.empty(spark, most_docs=4)):  # with filters and without
+        path += "x"
+        store.add(first).save(path)
+        opened = LineStore.open(spark, path)
+        assert read(opened) == read(store.add(first))
+        assert read(opened.add(last)) == read(store.add(docs)) != read(opened)
+        assert read(opened.add(last).remove(last).save(path + "-next")) == read(opened)
+
+
 def test_pages_of_mostly_shared_lines(spark):
     # Made-up pages: a menu around own lines, and near copies of one article below it.
     menu = "Home\nNews\nMail"
