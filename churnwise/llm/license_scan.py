@@ -1,9 +1,9 @@
 """Find license notices in text with ordered signature rules.
 
 Text is reduced to lower-case words joined by single spaces.  Each rule has a
-keyword, a regular expression over such text, a label and a priority.  Only
-texts with a word that starts with a rule's keyword are searched with its
-expression.  Where
+keyword, a regular expression over such text, a label and a priority.  A keyword
+is one or more words, of which the last may be cut short if it isn't the only
+one.  Only texts with a rule's keyword are searched with its expression.  Where
 detections overlap, one that lies inside another of the same or a higher
 priority is suppressed.
 """
@@ -203,7 +203,7 @@ NOTICES = (
     ("etalab", "licence ouverte", r"licence ouverte(?: open licence)?", 20),
     ("dl-de", "datenlizenz", r"datenlizenz deutschland", 20),
     ("cc", "creative commons", r"this work is licensed under a creative commons", 15),
-    ("cc", "lizenz", r"lizenziert unter einer creative commons", 15),
+    ("cc", "lizenziert", r"lizenziert unter einer creative commons", 15),
     ("cc0", "no copyright", r"no copyright reserved cc0", 30),
     ("cc0", "affirmer", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives", 40),
     ("cc-pdm", "public domain mark", r"public domain mark", 20),
@@ -261,7 +261,7 @@ CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 def signatures() -> list[Signature]:
     """All rules, phrases first, then by falling priority."""
-    rules = [Signature(label, phrase.split()[0], phrase, 100, phrase=True) for phrase, label in PHRASES]
+    rules = [Signature(label, phrase, phrase, 100, phrase=True) for phrase, label in PHRASES]
     rules += [Signature(*notice) for notice in NOTICES]
     spaced = lambda version: version.replace(".", " ")
     for label, keyword, name, versions in VERSIONED:
@@ -321,9 +321,11 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None) -> Data
     for rule in rules:
         by_keyword.setdefault(rule.keyword, []).append(rule)
     literal = lambda r: F.struct(F.lit(r.pattern).alias("pattern"), F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority"), F.lit(r.phrase).alias("phrase"))
-    made = F.array(
-        *[F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*map(literal, own)).alias("rules")) for keyword, own in by_keyword.items()]
-    )
+    by_word: dict[str, list[Column]] = {}
+    for keyword, own in by_keyword.items():
+        gate = F.struct(F.lit(f" {keyword}").alias("keyword"), F.array(*map(literal, own)).alias("rules"))
+        by_word.setdefault(keyword.split()[0], []).append(gate)
+    made = F.create_map(*[c for word, gates in by_word.items() for c in (F.lit(word), F.array(*gates))])
     lower = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), UPPER, LOWER)
     # One space before the first word and one behind each word.
     padded = F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), NOT_WORD, " ")
@@ -335,7 +337,10 @@ def scan_licenses(docs: DataFrame, rules: list[Signature] | None = None) -> Data
             lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("back"), (-rule["priority"]).alias("rank"), rule["label"].alias("label"), rule["phrase"].alias("phrase")),
         )
 
-    gated = F.flatten(F.transform(F.filter(made, lambda k: F.contains(F.col("__words"), k["keyword"])), lambda k: k["rules"]))
+    # One pass over the words finds those that keywords start with; only their keywords are looked for.
+    starts = F.array_intersect(F.split("__words", " "), F.array(*map(F.lit, by_word)))
+    near = F.flatten(F.transform(starts, lambda word: made[word]))
+    gated = F.flatten(F.transform(F.filter(near, lambda k: F.contains(F.col("__words"), k["keyword"])), lambda k: k["rules"]))
     every = F.array_sort(F.array_distinct(F.flatten(F.transform(gated, detect))))
     # In this order a range can only lie inside one that came before it, so one
     # pass suffices; `open` has those that reach beyond the current start.
