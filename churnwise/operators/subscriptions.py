@@ -126,9 +126,13 @@ def subscription_spells(subscriptions: DataFrame) -> DataFrame:
     end so far, so a short period inside a long one doesn't end the spell.
     ``ended_on`` is NULL while any period of the spell runs; ``periods`` counts
     them; ``gap_days`` is the break since the spell before.
+
+    Periods take few bytes, so Spark would join their partitions into one or two.
+    The fixed number keeps them spread, as callers turn each spell into many months.
     """
     end = F.coalesce(F.unix_date("ended_on"), F.lit(RUNNING))
     by_day = _periods(subscriptions).groupBy("customer_id", "started_on").agg(F.max(end).alias("end"), F.count("*").alias("n"))
+    by_day = by_day.repartition(int(subscriptions.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
     in_order = Window.partitionBy("customer_id").orderBy("started_on")
     latest_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.unix_date("started_on") <= latest_end, 0).otherwise(1)

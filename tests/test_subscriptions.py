@@ -118,3 +118,14 @@ def test_targets_listed_twice_do_not_multiply_tickets(spark):
     tickets = [("Low", 4.0, "A"), ("Low", 3.0, " a"), ("Low", -1.0, "a"), ("Low", None, "a"), ("low", 9.0, "a"), ("High", 9.0, "a"), (None, 9.0, "a")]
     tickets = spark.createDataFrame([(at, *t) for t in tickets], "opened_at timestamp, priority string, days_to_resolve double, category string")
     assert [tuple(r) for r in ticket_sla_breaches(tickets, targets).collect()] == [("2022-01", "a", 3, 1, pytest.approx(100 / 3))]
+
+
+def spread(months):
+    """How many partitions have rows of ``months``."""
+    return months.select(F.spark_partition_id().alias("partition")).distinct().count()
+
+
+def test_months_of_spells_stay_spread(spark):
+    rows = periods(spark, *[(customer, "2022-01-01", None) for customer in range(200)])
+    months = subscriptions.subscription_spells(rows).select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("month"))
+    assert spread(months) == int(spark.conf.get("spark.sql.shuffle.partitions"))
