@@ -20,7 +20,7 @@ from churnwise.functions.months import date_month_index, index_of, month_index,
 from churnwise.functions.numeric import money_sum
 from churnwise.operators.features import KEY, feature_columns
 from churnwise.operators.revenue import zero_money
-from churnwise.operators.subscriptions import subscribed_month_starts
+from churnwise.operators.subscriptions import month_starts_by_customer
 
 FIRST_SNAPSHOT = (2022, 4)
 LAST_SNAPSHOT = (2024, 1)
@@ -72,10 +72,11 @@ def _known_revenue(revenue_events: DataFrame, first: int, last: int) -> DataFram
     a newer one of its event comes.  Repeats of a recording cover no month.
     """
     recorded = Window.partitionBy("event_id").orderBy("recorded_at")
-    events = revenue_events.select(
+    recordings = revenue_events.select("event_id", "recorded_at", "customer_id", "mrr", month_index("event_month").alias("own"))
+    events = recordings.select(
         "customer_id",
         "mrr",
-        month_index("event_month").alias("own"),
+        "own",
         (utc_month_index("recorded_at") + 1).alias("since"),
         F.coalesce(utc_month_index(F.lead("recorded_at").over(recorded)), F.lit(last)).alias("until"),
     )
@@ -95,9 +96,9 @@ def monthly_churn_panel(
     row.  ``churned_3m`` is 1 if the customer isn't subscribed three months later.
     """
     first, last = (index_of(*month) for month in snapshots)
-    later = Window.partitionBy("customer_id").orderBy("month").rangeBetween(SPAN, SPAN)
-    subscribed = subscribed_month_starts(subscriptions, first, last + SPAN).withColumn(PANEL_LABEL, F.when(F.count("*").over(later) > 0, 0).otherwise(1))
-    opened = support_tickets.groupBy("customer_id", utc_month_index("opened_at").alias("own")).agg(F.count("*").alias("tickets"))
+    months = month_starts_by_customer(subscriptions, first, last + SPAN).select("customer_id", "months", F.explode("months").alias("month"))
+    subscribed = months.select("customer_id", "month", F.when(F.array_contains("months", F.col("month") + SPAN), 0).otherwise(1).alias(PANEL_LABEL))
+    opened = support_tickets.select("customer_id", utc_month_index("opened_at").alias("own"), F.lit(1).alias("tickets"))
     tickets = _in_months(opened, F.greatest(F.col("own") + 1, F.lit(first)), F.least(F.col("own") + SPAN, F.lit(last)))
     facts = (
         subscribed.where(F.col("month") <= last)

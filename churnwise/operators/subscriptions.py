@@ -145,15 +145,27 @@ def subscription_spells(subscriptions: DataFrame) -> DataFrame:
     return spells.select("customer_id", "spell_number", "started_on", "ended_on", "periods", F.date_diff("started_on", before).alias("gap_days"))
 
 
-def subscribed_month_starts(subscriptions: DataFrame, first: int, last: int) -> DataFrame:
-    """``customer_id`` and ``month`` (an index) of every month from ``first`` to
-    ``last`` on whose first day the customer is subscribed, each pair once."""
-    since = date_month_index(F.date_sub("started_on", 1)) + 1
+def _customer_months(subscriptions: DataFrame, since: Column, first: int, last: int) -> DataFrame:
+    """One row per customer with the ``months`` (indexes from ``first`` to ``last``)
+    that their spells cover, counted from the month ``since`` of each spell."""
     until = F.coalesce(date_month_index(F.date_sub("ended_on", 1)), F.lit(last))
     spells = subscription_spells(subscriptions).select(
         "customer_id", F.greatest(since, F.lit(first)).alias("since"), F.least(until, F.lit(last)).alias("until")
     )
-    return spells.where("since <= until").select("customer_id", F.explode(F.sequence("since", "until")).alias("month"))
+    months = spells.where("since <= until").groupBy("customer_id").agg(F.collect_list(F.sequence("since", "until")).alias("months"))
+    return months.select("customer_id", F.array_distinct(F.flatten("months")).alias("months"))
+
+
+def month_starts_by_customer(subscriptions: DataFrame, first: int, last: int) -> DataFrame:
+    """One row per customer with the ``months`` from ``first`` to ``last`` on whose
+    first day they are subscribed; customers without any have no row."""
+    return _customer_months(subscriptions, date_month_index(F.date_sub("started_on", 1)) + 1, first, last)
+
+
+def subscribed_month_starts(subscriptions: DataFrame, first: int, last: int) -> DataFrame:
+    """``customer_id`` and ``month`` (an index) of every month from ``first`` to
+    ``last`` on whose first day the customer is subscribed, each pair once."""
+    return month_starts_by_customer(subscriptions, first, last).select("customer_id", F.explode("months").alias("month"))
 
 
 def monthly_churn_rate(customers: DataFrame, subscriptions: DataFrame, period=(PERIOD_START, PERIOD_END)) -> DataFrame:

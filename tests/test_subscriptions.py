@@ -129,3 +129,18 @@ def test_months_of_spells_stay_spread(spark):
     rows = periods(spark, *[(customer, "2022-01-01", None) for customer in range(200)])
     months = subscriptions.subscription_spells(rows).select("customer_id", F.explode(F.sequence(F.lit(1), F.lit(24))).alias("month"))
     assert spread(months) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_panel_expands_nothing_in_a_joined_partition(spark):
+    made = periods(spark, *[(customer, "2022-01-01", None) for customer in range(200)])
+    opened = spark.range(200).select("id", F.lit("2022-06-05").cast("timestamp").alias("opened_at"))
+    tickets = spark.createDataFrame([], schemas.SUPPORT_TICKETS).unionByName(
+        opened.select(F.col("id").alias("ticket_id"), F.col("id").alias("customer_id"), "opened_at"), allowMissingColumns=True
+    )
+    customers = spark.createDataFrame([], schemas.CUSTOMERS).unionByName(
+        spark.range(200).select(F.col("id").alias("customer_id"), F.lit("2022-01-01").cast("date").alias("signup_date")), allowMissingColumns=True
+    )
+    rows = panel.monthly_churn_panel(customers, spark.createDataFrame([], schemas.REVENUE_EVENTS), tickets, made)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "RangeFrame, 3" not in plan  # months aren't sorted again to look ahead
+    assert rows.agg(F.sum("tickets_3m"), F.sum("churned_3m"), F.count("*")).first() == (600, 0, 22 * 200)
