@@ -260,10 +260,10 @@ def activity_subscription_reconciliation(revenue_events: DataFrame, subscription
     tells the groups apart without a join.  Rows without a customer don't count.
     """
     first, last = (index_of(*month) for month in period)
-    since, until = date_month_index("started_on"), F.coalesce(date_month_index(F.date_sub("ended_on", 1)), F.lit(last))
-    spells = subscription_spells(subscriptions).select("customer_id", F.greatest(since, F.lit(first)).alias("since"), F.least(until, F.lit(last)).alias("until"))
-    subscribed = spells.where("since <= until").select("customer_id", F.explode(F.sequence("since", "until")).alias("month"), F.lit(True).alias("subscribed"))
-    active = current_rows(revenue_events).select("customer_id", month_index("event_month").alias("month"), "mrr", F.lit(True).alias("active"))
+    months = _customer_months(subscriptions, date_month_index("started_on"), first, last)
+    subscribed = months.select("customer_id", F.explode("months").alias("month"), F.lit(True).alias("subscribed"))
+    recordings = revenue_events.select("event_id", "recorded_at", "customer_id", month_index("event_month").alias("month"), "mrr")
+    active = current_rows(recordings).select("customer_id", "month", "mrr", F.lit(True).alias("active"))
     active = active.where(F.col("month").between(first, last) & F.col("customer_id").isNotNull())
     customers = subscribed.unionByName(active, allowMissingColumns=True).groupBy("customer_id", "month").agg(
         F.count("subscribed").alias("subscribed"), F.count("active").alias("active"), F.sum("mrr").alias("mrr")

@@ -144,3 +144,12 @@ def test_panel_expands_nothing_in_a_joined_partition(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "RangeFrame, 3" not in plan  # months aren't sorted again to look ahead
     assert rows.agg(F.sum("tickets_3m"), F.sum("churned_3m"), F.count("*")).first() == (600, 0, 22 * 200)
+
+
+def test_months_with_two_spells_come_once(spark):
+    rows = periods(spark, (1, "2022-01-03", "2022-01-05"), (1, "2022-01-20", "2022-03-01"), *[(c, "2022-01-01", None) for c in range(2, 200)])
+    none = spark.createDataFrame([], schemas.REVENUE_EVENTS)
+    got = subscriptions.activity_subscription_reconciliation(none, rows, period=((2022, 1), (2022, 3)))
+    assert [r["subscribed_silent"] for r in got.orderBy("month").collect()] == [199, 199, 198]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_distinct" in plan  # one row per customer until months are exploded
