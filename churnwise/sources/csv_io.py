@@ -12,7 +12,8 @@ marks its row as rejected instead of silently becoming NULL.
 
 Multi-line parsing (on by default, since ticket bodies may hold line breaks)
 reads each file as one split, so large exports should be written as many
-part files -- which is what ``write_csv`` does unless asked for one file.
+part files of limited length -- which is what ``write_csv`` does unless asked
+for one file.
 Exports known to hold no line breaks can be read with ``multi_line=False``,
 which splits files by size.
 """
@@ -58,19 +59,23 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by=None) -> None:
+#: Most rows of one part file, as a multi-line file can't be split when read.
+PART_ROWS = 500_000
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by=None, part_rows: int = PART_ROWS) -> None:
     """Write ``df`` as a CSV export, replacing any earlier export at ``path``.
 
-    ``single_file`` gathers the rows into one part file; use it only for small
-    reports.  With ``order_by`` the parts are range-partitioned and sorted, so
+    Part files hold at most ``part_rows`` rows each.  ``single_file`` gathers all
+    rows into one part file; use it only for small reports.  With ``order_by`` the parts are range-partitioned and sorted, so
     reading the parts in name order gives the rows in order.
     """
     out = df
     if order_by is not None:
         out = out.orderBy(*order_by) if not isinstance(order_by, str) else out.orderBy(order_by)
     if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+        out, part_rows = out.coalesce(1), 0
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", part_rows).csv(path)
 
 
 def _parse(c: F.Column, dtype: T.DataType) -> F.Column:

@@ -110,3 +110,12 @@ def test_csv_without_schema_infers_types(spark, small_dir, scratch):
     back = csv_io.read_csv(spark, path)
     assert back.columns == src.columns
     assert dict(back.dtypes)["tenure_months"] == "int" and back.count() == src.count()
+
+
+def test_part_files_of_an_export_are_limited(spark, small_dir, scratch):
+    src = tables.read_table(spark, small_dir, "support_tickets").coalesce(1)
+    path = os.path.join(scratch, uuid.uuid4().hex)
+    csv_io.write_csv(src, path, part_rows=100)
+    back = csv_io.read_csv(spark, path, schemas.SUPPORT_TICKETS)
+    assert max(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == 100
+    assert back.exceptAll(src).isEmpty() and src.exceptAll(back).isEmpty()
