@@ -139,11 +139,11 @@ def heavy_from(sizes: dict[int, int], like: Similar) -> int:
 
 def _entries(docs: DataFrame, like: Similar, classes: np.ndarray, heavy: int) -> DataFrame:
     """What sets are found by: ``key``, ``set_id``, size ``n`` and the position
-    ``at`` of the key's (first) shingle.  Each batch has equal sets once."""
+    ``at`` of the key's (first) shingle.  Each task has equal sets once."""
 
     def emit(batches):
+        known = np.zeros(0, np.int64)
         for batch in batches:
-            known = np.zeros(0, np.int64)
             for _, group in text_groups(batch.column(0)):
                 keys, doc, counts = _shingle_sets(group, like.size, classes)
                 ids = _set_ids(keys, counts)
@@ -271,9 +271,11 @@ def keep_one_of_each(docs: DataFrame, like: Similar = Similar()) -> DataFrame:
     row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", TEXT_KEY)
     first = groups.where("component is not null").groupBy("component").agg(F.min(row).alias("row")).select("row.doc_id", f"row.{TEXT_KEY}")
     alone = groups.where("component is null").select("doc_id", TEXT_KEY).distinct()
-    kept = first.unionByName(alone).withColumn("__kept", F.lit(True))
-    one = with_text_key(docs).dropDuplicates(["doc_id", TEXT_KEY])
-    return join_by_row(one, kept).where("__kept").drop("__kept")
+    # Rows are found and made unique by the same columns, none NULL, so texts are shuffled only once.
+    row = {"__id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "__missing": F.col("doc_id").isNull()}
+    by = [*row, TEXT_KEY]
+    found = with_text_key(docs).withColumns(row).join(first.unionByName(alone).withColumns(row).select(by), by, "left_semi")
+    return found.dropDuplicates(by).select(*[f"`{c}`" for c in docs.columns])
 
 
 def _pairs(pairs: DataFrame) -> DataFrame:

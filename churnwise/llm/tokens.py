@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 
 #: Texts are processed in groups of about this many bytes, which bounds memory.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 #: For each byte whether it belongs to a word: words between ``SPACES``, and
 #: words of digits, letters and all non-ASCII characters.
@@ -176,7 +176,7 @@ def common_spans(docs: DataFrame, size: int, lower: bool = False) -> np.ndarray:
         for batch in batches:
             for _, texts in text_groups(batch.column(0)):
                 digests, inside = split_words(texts, lower).windows(size)
-                total += np.bincount((digests[inside] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                np.add.at(total, (digests[inside] % np.uint64(CELLS)).astype(np.int64), 1)
         usual = total.mean()
         cells = np.flatnonzero(total > usual + 4 * np.sqrt(usual) + 2)
         yield pa.RecordBatch.from_arrays(

@@ -85,6 +85,18 @@ def test_similar_groups(docs, rows):
     assert kept.count() == len(some) + sum(not x for _, x in sets)
 
 
+def test_near_copies_are_dropped_with_one_shuffle_of_the_texts(spark, docs, capsys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if there were too many documents to broadcast their ids
+    try:
+        keep_one_of_each(docs.select("doc_id", "text"), Similar(size=3, percent=60)).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffles if re.search(r"\b(text|first)#", columns)]) == 1
+
+
 def test_near_copies_of_sizes_around_powers_of_two(spark):
     # Made-up texts of 32, 64, 128 and 256 shingles, each with a near copy of one more.
     pairs = [[f"{n}-{copy}-{i}" for i in range(n + 2)] for n in (32, 64, 128, 256) for copy in range(5)]
