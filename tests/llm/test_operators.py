@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import line_dedup
 from churnwise.llm import toxicity
 from churnwise.llm.chat_format import format_conversations, loss_text, read_turns
+from churnwise.llm.components import components
 from churnwise.llm.decontamination import find_leaks, remove_leaks
 from churnwise.llm.license_scan import NOTICES, scan_licenses
 from churnwise.llm.line_dedup import CuckooFilter, LineStore
@@ -105,6 +106,22 @@ def test_near_copies_of_sizes_around_powers_of_two(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_small_graphs_stay_in_few_partitions(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(5 * tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    edges = [(i, i + 1) for i in range(30)] + [(40, i) for i in range(41, 60)]
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = components(spark.createDataFrame(edges, "a long, b long"))
+        assert found.rdd.getNumPartitions() <= tasks
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(1, 31)} | {(i, 40) for i in range(41, 60)}
+
+
 def test_leaks_are_found_and_cut(spark, docs, rows):
     items = spark.createDataFrame([(1, "W10, w11 w12 w13 w14"), (2, "no id"), (3, None), (4, "")], "item_id long, text string")
     found = {r["doc_id"]: [(s["since"], s["until"]) for s in r["leaks"]] for r in find_leaks(docs, items, window=4).collect()}
