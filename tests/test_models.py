@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnwise.operators import evaluation, features, logistic, sampling, scoring
+from churnwise.operators import evaluation, features, forest, logistic, sampling, scoring
 from churnwise.plans import models as plans
 from tests.compare import assert_same_rows
 from churnwise.operators.features import LOGISTIC_FEATURES
@@ -228,6 +228,54 @@ def test_forest_beats_majority_and_repeats(spark, mid_dir, models):
     assert (merged["prediction_x"] == merged["prediction_y"]).all()
 
 
+def _sizes_of_fits(monkeypatch):
+    sizes, fit = [], forest.RandomForestClassifier.fit
+
+    def counted(self, rows):
+        sizes.append(rows.count())
+        return fit(self, rows)
+
+    monkeypatch.setattr(forest.RandomForestClassifier, "fit", counted)
+    return sizes
+
+
+def test_large_forest_is_grown_on_counted_inputs(spark, monkeypatch):
+    sizes = _sizes_of_fits(monkeypatch)
+    rows = spark.range(20_000).select(
+        F.col("id").alias("customer_id"), (F.col("id") % 50).cast("double").alias("usage_score"),
+        ((F.col("id") % 50 < 20) != (F.col("id") % 7 == 0)).cast("int").alias("is_churned"),
+    )
+    fit = forest.fit_forest(rows, features=["usage_score"], trees=5, uncounted_rows=10_000)
+    assert sizes == [100] * 5
+    scored = forest.forest_probability(fit, rows)
+    got = scored.groupBy("usage_score").agg(
+        F.avg("is_churned").alias("share"), F.avg("churn_probability").alias("p"), F.max("prediction").alias("c"), F.count("*").alias("n")
+    ).collect()
+    assert len(got) == 50
+    assert all(r["n"] == 400 and abs(r["share"] - r["p"]) < 0.06 and r["c"] == (r["usage_score"] < 20) for r in got)
+
+
+def test_large_forest_bins_inputs_with_very_many_values(spark, monkeypatch):
+    sizes = _sizes_of_fits(monkeypatch)
+    rows = spark.range(20_000).select(
+        F.col("id").alias("customer_id"), (F.col("id") / 200).alias("usage_score"), (F.col("id") >= 5_000).cast("int").alias("is_churned")
+    )
+    fit = forest.fit_forest(rows, features=["usage_score"], trees=3, max_bins=64, uncounted_rows=10_000)
+    assert max(sizes) <= 128
+    wrong = forest.forest_probability(fit, rows).where("prediction != is_churned").count()
+    assert wrong <= 20_000 / 64
+
+
+def test_bootstrap_draws_as_many_rows_as_there_are(spark):
+    counted = spark.range(2_000).select("id", F.when(F.col("id") % 2 == 0, 1).otherwise(9).alias("count"))
+    drawn = forest.bootstrap_counts(counted, ["id"], 50, 42)
+    got = drawn.select("count", F.explode("drawn").alias("n")).groupBy("count").agg(F.avg("n"), F.var_pop("n")).collect()
+    for count, mean, variance in got:
+        assert mean == pytest.approx(count, rel=0.03) and variance == pytest.approx(count, rel=0.05)
+    again = forest.bootstrap_counts(counted.repartition(7), ["id"], 50, 42)
+    assert drawn.exceptAll(again).isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     ["churn_features", "stratified_split", "random_split", "scaler_stats", "balanced_class_weights"],
